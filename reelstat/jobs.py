@@ -261,13 +261,13 @@ def csv_schema_report(spark: SparkSession, folder: str) -> DataFrame:
 def strict_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Section row counts of the strict job on the exported multi-line files."""
     raw = _export_films(spark, folder, "multiline")
-    return reports.strict_report(raw, CSV_ORDER).summary()
+    return reports.strict_report(raw, CSV_ORDER, keep_raw=True).summary()
 
 
 def imputing_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Section row counts of the imputing job on the exported line-per-record files."""
     raw = _export_films(spark, folder, "lines").select(*CSV_ORDER, *LINES_COLUMNS)
-    return reports.imputing_report(raw, CSV_ORDER).summary()
+    return reports.imputing_report(raw, CSV_ORDER, keep_raw=True).summary()
 
 
 def lift_from_csv(spark: SparkSession, folder: str) -> DataFrame:

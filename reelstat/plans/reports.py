@@ -63,14 +63,24 @@ def _order(order_by: OrderBy) -> list[str]:
     return [order_by] if isinstance(order_by, str) else list(order_by)
 
 
-def strict_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN) -> Report:
+def _source(raw: DataFrame, keep_raw: bool) -> tuple[DataFrame, list[Kept]]:
+    if not keep_raw:
+        return raw, []
+    kept = keep(raw, "raw-records")
+    return kept.df, [kept]
+
+
+def strict_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
+                  keep_raw: bool = False) -> Report:
     """The strict job: profile the raw records, clean strictly once, run six analyses.
 
     ``raw`` may carry ordering columns that are not film columns (such as a
     file id and record number); they decide which copy of a film is first
-    and are left out of the profile.
+    and are left out of the profile. ``keep_raw`` keeps the raw records
+    once too, for inputs that are costly to produce (parsed CSV text).
     """
     order = _order(order_by)
+    raw, held = _source(raw, keep_raw)
     profiled = raw.drop(*[c for c in order if c not in P.RAW_COLUMNS])
     clean = keep(films.clean_strict(raw, order), "strict-films")
     movies = clean.df
@@ -94,22 +104,26 @@ def strict_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN) -> Report:
         "weighted_rating": films.weighted_rating(movies),
         "country_genre_lift": films.country_genre_lift(movies),
     }
-    return Report(sections, [clean])
+    return Report(sections, [*held, clean])
 
 
 def imputing_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
-                    relative_error: float = P.MEDIAN_RELATIVE_ERROR) -> Report:
+                    relative_error: float = P.MEDIAN_RELATIVE_ERROR,
+                    keep_raw: bool = False) -> Report:
     """The imputing job: profile, take the median year once, impute, run four analyses."""
     order = _order(order_by)
+    raw, held = _source(raw, keep_raw)
     profiled = raw.drop(*[c for c in order if c not in P.RAW_COLUMNS])
-    median = keep(films.median_year(raw, relative_error), "median-year")
-    imputed = keep(films.clean_impute(raw, median=median.df), "imputed-films")
+    # One number, computed once: every section sees the same median year.
+    value = films.median_year(raw, relative_error).first()["median_year"]
+    median = raw.sparkSession.range(1).select(F.lit(value).cast("int").alias("median_year"))
+    imputed = keep(films.clean_impute(raw, median=median), "imputed-films")
     movies = imputed.df
     sections = {
         "schema": schema_report(profiled),
         "preview": films.preview_rows(raw, order, columns=None).select(*profiled.columns),
         "missing": films.missing_empty(profiled),
-        "median_year": median.df,
+        "median_year": median,
         "audit": films.cleaning_audit(profiled, movies),
         "stats": films.imputed_stats(movies),
         "genre_distribution": films.genre_distribution(movies),
@@ -117,4 +131,4 @@ def imputing_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
         "year_trend": films.year_trend(movies),
         "genre_top_films": films.genre_top_films(movies, order_by=order),
     }
-    return Report(sections, [median, imputed])
+    return Report(sections, [*held, imputed])
