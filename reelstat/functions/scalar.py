@@ -106,7 +106,8 @@ def exact_mean_rounded(col: Column | str, digits: int = 2, scale: int = 1,
     """
     c = _col(col)
     finite = F.when(~F.isnan(c), c)
-    total = F.sum(tenths(finite, scale).cast("decimal(38,0)"))
+    # A bigint sum of tenths holds 10^17 ratings of 10.0; the rounding widens it.
+    total = F.sum(tenths(finite, scale))
     n = F.count(finite)
     mean = rounded_ratio(total, n * F.lit(10**scale), digits)
     if keep_nan:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstat import presets as P
 from reelstat.operators.cleaning import dedup_by_key
-from reelstat.plans import films, reports
+from reelstat.plans import films, reports, traffic
 from reelstat.session import scratch_path
 from reelstat.sources.csv import LINES_COLUMNS, exported_csv_schema, exported_films
 from reelstat.sources.tables import read_table, schema_report
@@ -300,3 +300,20 @@ def visit_counter_stream(spark: SparkSession, folder: str) -> DataFrame:
     total = run_visit_counter(spark, folder, f"{base}/checkpoint", f"{base}/total", schema,
                               pattern=f"{HITS}.parquet")
     return total.select(F.col("visit_count").cast("bigint"))
+
+
+# ----------------------------------------------------- request-log profiles
+
+def visit_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per day of service and the running total."""
+    return traffic.visit_daily_counts(read_table(spark, folder, HITS, ["hit_id", "hit_at", "route", "status"]))
+
+
+def backend_request_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, server errors and latency percentiles per backend instance."""
+    return traffic.backend_request_profile(read_table(spark, folder, HITS))
+
+
+def arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines per arrival-lag class."""
+    return traffic.arrival_lag_profile(read_table(spark, folder, HITS, ["hit_at", "received_at"]))

@@ -78,16 +78,17 @@ def marginal_totals(cells: DataFrame, left: str, right: str, count: str = "cnt",
                     grand_total: str = "total_cnt") -> DataFrame:
     """Attach each cell's row, column and grand totals of ``count``.
 
-    The cell table is small (one row per distinct pair), so window sums over
-    it cost little.
+    The cell table has one row per distinct pair. Row and column totals are
+    window sums partitioned by each axis; the grand total is a one-row
+    aggregate broadcast back, so no step gathers all cells into one task.
     """
     lt = left_total or f"{left}_cnt"
     rt = right_total or f"{right}_cnt"
     c = F.col(count)
-    return (cells
-            .withColumn(lt, F.sum(c).over(Window.partitionBy(left)))
-            .withColumn(rt, F.sum(c).over(Window.partitionBy(right)))
-            .withColumn(grand_total, F.sum(c).over(Window.partitionBy())))
+    grand = cells.agg(F.sum(c).alias(grand_total))
+    return attach_scalars(cells
+                          .withColumn(lt, F.sum(c).over(Window.partitionBy(left)))
+                          .withColumn(rt, F.sum(c).over(Window.partitionBy(right))), grand)
 
 
 def lift_columns(count: str, left_total: str, right_total: str, grand_total: str,

@@ -50,3 +50,35 @@ def test_stream_equals_batch_on_the_log(spark, sf001):
     stream = jobs.visit_counter_stream(spark, sf001).first().visit_count
     batch = jobs.visit_counter_batch(spark, sf001).first().visit_count
     assert stream == batch > 0
+
+
+def test_backend_profile_against_brute_force(spark):
+    import math
+    import random
+
+    from reelstat.plans.traffic import backend_request_profile
+    rng = random.Random(11)
+    rows = []
+    for h in range(3000):
+        pod = rng.choice(["web-a1-x", "web-a1-y", "web-b2-z", None])
+        status = 502 if pod is None else rng.choice([200] * 30 + [500])
+        latency = None if pod is None or h % 97 == 0 else round(rng.expovariate(0.2), 3)
+        rows.append((h, "/api/counter", status, pod, latency))
+        if h % 50 == 0:
+            rows.append((h, "/api/counter", status, pod, latency))
+    df = spark.createDataFrame(rows, "hit_id long, route string, status int, pod string, latency_ms double")
+    got = {r.pod: r for r in backend_request_profile(df).collect()}
+    unique = {r[0]: r for r in rows}
+    for pod in ["web-a1-x", "web-a1-y", "web-b2-z", None]:
+        mine = [r for r in unique.values() if r[3] == pod]
+        row = got[pod]
+        assert row.requests == len(mine)
+        assert row.server_errors == sum(1 for r in mine if r[2] >= 500)
+        assert row.rollout == (None if pod is None else pod.rsplit("-", 1)[0])
+        lat = sorted(r[4] for r in mine if r[4] is not None)
+        if not lat:
+            assert row.p95_latency_ms is None
+            continue
+        k = math.ceil(0.95 * len(lat))
+        first, last = lat.index(row.p95_latency_ms) + 1, len(lat) - lat[::-1].index(row.p95_latency_ms)
+        assert first - 1 <= k <= last + 1
