@@ -19,6 +19,16 @@ def data_root() -> str:
     return root.rstrip("/")
 
 
+def data_folders(*scales: str) -> list[str]:
+    """Names of scale folders under TEST_DATA_DIR, plus ``odd`` (the copy with
+    nulls, repeated rows and repeated keys) when it is there."""
+    root = os.environ.get("TEST_DATA_DIR", "").rstrip("/")
+    out = list(scales)
+    if root and os.path.isdir(os.path.join(root, "odd")):
+        out.append("odd")
+    return out
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="reelstat-test-")

@@ -2,37 +2,25 @@
 
 The SQL runs in DuckDB over the same Parquet tables; results are compared as
 multisets, and in order when the SQL orders its rows. Doubles are compared
-to 12 significant digits (sums in a different order differ in the last bits).
+with a relative tolerance of 1e-9 (sums in another order differ in the last bits).
 """
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from reelstat import jobs
 from reelstat.plans.sql import reference_sql
 from tests.compare import assert_same, duckdb_rows, is_ordered
+from tests.conftest import data_folders, data_root
 
 SQL = reference_sql()
 
 
-def _folders():
-    root = os.environ.get("TEST_DATA_DIR", "").rstrip("/")
-    out = ["sf0.01"]
-    if root and os.path.isdir(os.path.join(os.path.dirname(root), "odd")):
-        out.append("../odd")
-    elif root and os.path.isdir(os.path.join(root, "odd")):
-        out.append("odd")
-    return out
-
-
-@pytest.mark.parametrize("folder", _folders())
+@pytest.mark.parametrize("folder", data_folders("sf0.01"))
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, name, folder):
-    from tests.conftest import data_root
-    path = os.path.normpath(f"{data_root()}/{folder}")
+    path = f"{data_root()}/{folder}"
     df = getattr(jobs, name)(spark, path)
     got = df.collect()
     cols, want = duckdb_rows(path, SQL[name])
