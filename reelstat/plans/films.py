@@ -378,3 +378,10 @@ def genre_top_films(imputed: DataFrame, k: int = P.GENRE_TOP_K,
 def imputed_stats(imputed: DataFrame) -> DataFrame:
     """One wide row of mean, deviation, minimum and maximum of rating and year."""
     return numeric_stats_wide(imputed, [P.RATING, P.YEAR])
+
+
+def lift_from_files(spark, path, dialect: str = "multiline", rounded: bool = True) -> DataFrame:
+    """The lift ranking straight from CSV files (rounded, or unrounded with totals)."""
+    from reelstat.sources.csv import FILE_ORDER, read_film_csv
+    raw = read_film_csv(spark, path, dialect)
+    return lift_from_records(raw, FILE_ORDER) if rounded else lift_unrounded(raw, FILE_ORDER)

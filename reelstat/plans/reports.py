@@ -26,6 +26,11 @@ STRICT_SECTIONS = [
     "top_country_strings", "genre_ratings", "top_directors", "recent_year_trend",
     "decade_top_genres", "weighted_rating", "country_genre_lift",
 ]
+# Film columns the sections read after cleaning; the long synopsis is not
+# among them, so the kept tables never carry it.
+STRICT_KEPT = [P.KEY, P.TITLE, P.YEAR, P.RATING, P.VOTES, P.COLLECTS, P.GENRES, P.COUNTRIES,
+               P.DIRECTORS]
+IMPUTING_KEPT = [P.TITLE, P.YEAR, P.RATING, P.GENRES]
 IMPUTING_SECTIONS = [
     "schema", "preview", "missing", "median_year", "audit", "stats",
     "genre_distribution", "top_rated", "year_trend", "genre_top_films",
@@ -82,7 +87,7 @@ def strict_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
     order = _order(order_by)
     raw, held = _source(raw, keep_raw)
     profiled = raw.drop(*[c for c in order if c not in P.RAW_COLUMNS])
-    clean = keep(films.clean_strict(raw, order), "strict-films")
+    clean = keep(films.clean_strict(raw, order, columns=STRICT_KEPT), "strict-films")
     movies = clean.df
     genres = films.movie_genres(movies)
     directors = films.movie_directors(movies)
@@ -117,7 +122,8 @@ def imputing_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
     # One number, computed once: every section sees the same median year.
     value = films.median_year(raw, relative_error).first()["median_year"]
     median = raw.sparkSession.range(1).select(F.lit(value).cast("int").alias("median_year"))
-    imputed = keep(films.clean_impute(raw, median=median), "imputed-films")
+    needed = raw.select(*order, *[c for c in IMPUTING_KEPT if c in raw.columns])
+    imputed = keep(films.clean_impute(needed, median=median), "imputed-films")
     movies = imputed.df
     sections = {
         "schema": schema_report(profiled),
@@ -132,3 +138,15 @@ def imputing_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
         "genre_top_films": films.genre_top_films(movies, order_by=order),
     }
     return Report(sections, [*held, imputed])
+
+
+def strict_report_from_files(spark, path, dialect: str = "multiline") -> Report:
+    """The strict job on CSV files, first copies taken in file order."""
+    from reelstat.sources.csv import FILE_ORDER, read_film_csv
+    return strict_report(read_film_csv(spark, path, dialect), FILE_ORDER, keep_raw=True)
+
+
+def imputing_report_from_files(spark, path, dialect: str = "lines") -> Report:
+    """The imputing job on CSV files."""
+    from reelstat.sources.csv import FILE_ORDER, read_film_csv
+    return imputing_report(read_film_csv(spark, path, dialect), FILE_ORDER, keep_raw=True)
