@@ -121,11 +121,17 @@ def exact_mean_whole(col: Column | str) -> Column:
     return rounded_ratio(F.sum(c.cast("decimal(38,0)")), F.count(c), 0)
 
 
-def format_percent(count: Column | str, total: Column | str, digits: int = 2) -> Column:
-    """``100·count/total`` as text with ``digits`` decimals and a '%' sign, e.g. '12.50%'.
+def format_percent(count: Column | str, total: Column | str | None = None,
+                   digits: int = 2) -> Column:
+    """A share as text with ``digits`` decimals and a '%' sign, e.g. '12.50%'.
 
-    Rounded half up on the exact value; NULL when ``total`` is zero.
+    With ``total``: ``100·count/total`` for whole numbers, rounded half up on
+    the exact value, NULL when ``total`` is zero. Without: ``count`` is
+    already a ratio (a double) and is shown as a percentage.
     """
+    if total is None:
+        r = _col(count)
+        return F.when(r.isNotNull(), F.format_string(f"%.{digits}f%%", r * F.lit(100.0)))
     scale = 10**digits
     q = int_div(_whole(count) * F.lit(200 * scale) + _whole(total), _whole(total) * F.lit(2))
     whole = F.floor(q / F.lit(scale)).cast("bigint").cast("string")

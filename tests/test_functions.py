@@ -90,3 +90,8 @@ def test_functions_stay_in_the_jvm(spark):
     plan = df.select(split_trimmed("s"), trim_token("s", "unicode"), parse_number("s"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "Python" not in plan and F is not None
+
+
+def test_format_percent_of_a_ratio(spark):
+    df = spark.createDataFrame([(0.125,), (0.0,), (None,)], "r double")
+    assert [r[0] for r in df.select(format_percent("r")).collect()] == ["12.50%", "0.00%", None]
