@@ -1,8 +1,8 @@
 """Approximate and exact percentiles as one-row DataFrames.
 
-The exact percentile is fully distributed: no task ever holds more than the
-distinct values of one value bucket, so a column with billions of rows and
-millions of distinct values is still safe.
+The exact percentile is distributed and needs no knowledge of the value
+distribution: no task ever holds more than the distinct values that fall in
+a narrow rank band around the answer.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Value buckets used by the exact percentile to find the bucket holding the
-# target rank before the final, in-bucket cumulative count.
-EXACT_BUCKETS = 1024
+# Rank accuracy of the approximate percentile that brackets the exact one.
+# The bracket holds about 6·n/EXACT_ACCURACY rows.
+EXACT_ACCURACY = 100_000
 
 
 def _known_values(df: DataFrame, column: str) -> DataFrame:
@@ -44,37 +44,34 @@ def approx_median(df: DataFrame, column: str, relative_error: float = 0.01,
 
 
 def exact_percentile(df: DataFrame, column: str, p: float = 0.5,
-                     alias: str = "value", buckets: int = EXACT_BUCKETS) -> DataFrame:
+                     alias: str = "value", accuracy: int = EXACT_ACCURACY) -> DataFrame:
     """One row: the smallest value ``v`` with at least ``p·n`` of the values ``<= v``.
 
     That is the value at position ``ceil(p·n)`` in ascending order (the
     discrete percentile). NULL and NaN are ignored; NULL when there are none.
 
-    Plan: count rows per distinct value (partial aggregation absorbs hot
-    values), split the value range into equal-width buckets, find the bucket
-    that holds the target rank from at most ``buckets`` bucket totals, and
-    run the cumulative count only inside that bucket.
+    Plan: one aggregate finds ``n`` and two approximate percentiles at
+    ``p ± 3/accuracy``, whose rank guarantee puts the answer between them.
+    Values below the bracket collapse into a single counted group, values
+    inside it are counted per distinct value (partial aggregation absorbs
+    hot values), and a cumulative count over that small set finds the
+    answer. The set has at most about ``6·n/accuracy`` entries whatever the
+    distribution, so no task holds more than a sliver of the data.
     """
-    counts = _known_values(df, column).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    stats = counts.agg(
-        F.sum("c").alias("n"),
-        F.min("v").cast("double").alias("lo"),
-        F.max("v").cast("double").alias("hi"),
-    ).withColumn("k", F.greatest(F.ceil(F.lit(float(p)) * F.col("n")), F.lit(1)))
-    width = F.col("hi") - F.col("lo")
-    bucket = F.when(width > 0, F.least(
-        F.floor((F.col("v").cast("double") - F.col("lo")) / width * F.lit(buckets)),
-        F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    binned = counts.crossJoin(F.broadcast(stats)).withColumn("b", bucket)
-    totals = binned.groupBy("b", "k").agg(F.sum("c").alias("bc"))
-    before = F.coalesce(F.sum("bc").over(
-        Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    target = (totals.withColumn("before", before)
-              .where((F.col("before") < F.col("k")) & (F.col("before") + F.col("bc") >= F.col("k")))
-              .select("b", "before"))
-    inside = binned.join(F.broadcast(target), "b")
-    running = F.col("before") + F.sum("c").over(
-        Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    hit = (inside.withColumn("run", running)
-           .where((F.col("run") >= F.col("k")) & (F.col("run") - F.col("c") < F.col("k"))))
-    return hit.agg(F.max("v").alias(alias))
+    vals = _known_values(df, column)
+    margin = 3.0 / accuracy
+    lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
+    bracket = (vals.agg(F.percentile_approx("v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy)
+                        .alias("b"), F.count(F.lit(1)).alias("n"))
+               .select(F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"),
+                       F.greatest(F.ceil(F.lit(float(p)) * F.col("n")), F.lit(1)).alias("k")))
+    inside = vals.crossJoin(F.broadcast(bracket)).where(F.col("v") <= F.col("hi"))
+    # Everything below the bracket becomes one group with a NULL value.
+    counts = (inside.groupBy(F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("w"), "k")
+              .agg(F.count(F.lit(1)).alias("c")))
+    running = F.sum("c").over(Window.orderBy(F.asc_nulls_first("w"))
+                              .rowsBetween(Window.unboundedPreceding, 0))
+    hit = (counts.withColumn("run", running)
+           .where(F.col("w").isNotNull() & (F.col("run") >= F.col("k"))
+                  & (F.col("run") - F.col("c") < F.col("k"))))
+    return hit.agg(F.max("w").alias(alias))

@@ -39,7 +39,16 @@ def test_exact_percentile_random_doubles_with_nan(spark):
     values = [round(rng.gauss(0, 100), 1) for _ in range(3000)] + [float("nan")] * 5 + [None] * 5
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
     for p in (0.5, 0.75, 0.9):
-        assert exact_percentile(df, "v", p, buckets=16).first()[0] == brute(values, p)
+        assert exact_percentile(df, "v", p, accuracy=200).first()[0] == brute(values, p)
+
+
+@pytest.mark.parametrize("accuracy", [20, 1000])
+def test_exact_percentile_heavy_tail_and_ties(spark, accuracy):
+    rng = random.Random(5)
+    values = [int(rng.paretovariate(0.8)) for _ in range(5000)] + [10**12] + [7] * 2000
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(7)
+    for p in (0.5, 0.75, 0.99, 0.001):
+        assert exact_percentile(df, "v", p, accuracy=accuracy).first()[0] == brute(values, p)
 
 
 def test_exact_percentile_of_nothing_is_null(spark):
