@@ -17,7 +17,7 @@ from reelstat.plans import films, reports, traffic
 from reelstat.session import scratch_path
 from reelstat.sources.csv import LINES_COLUMNS, exported_csv_schema, exported_films
 from reelstat.sources.tables import read_table, schema_report
-from reelstat.streaming.visits import run_visit_counter, visit_count
+from reelstat.streaming.visits import hourly_visit_counts, run_hourly_visits, run_visit_counter, visit_count
 
 FILMS = "film_records"
 EXPORTS = "catalog_exports"
@@ -317,3 +317,22 @@ def backend_request_profile(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines per arrival-lag class."""
     return traffic.arrival_lag_profile(read_table(spark, folder, HITS, ["hit_at", "received_at"]))
+
+
+def visit_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per hour of service, in batch."""
+    return hourly_visit_counts(read_table(spark, folder, HITS, ["hit_id", "hit_at", "route", "status"]))
+
+
+def visit_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per hour of service from the log read as a stream with a four-day watermark.
+
+    The log's lines arrive at most three days after service, so every line
+    counts and the result equals :func:`visit_hourly_counts`.
+    """
+    base = scratch_path(spark, "hourly-visits")
+    if base is None:
+        raise RuntimeError("visit_hourly_stream needs spark.checkpoint.dir for its durable state")
+    schema = read_table(spark, folder, HITS).schema
+    return run_hourly_visits(spark, folder, f"{base}/checkpoint", f"{base}/hours", schema,
+                             pattern=f"{HITS}.parquet")

@@ -13,6 +13,7 @@ cluster use the RocksDB state store provider.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -66,8 +67,9 @@ def start_visit_counter(hit_stream: DataFrame, checkpoint: str, sink: str,
 
 def read_hit_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream request-log Parquet files from ``folder`` as they appear."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream request-log Parquet files from ``folder`` and its subfolders as they appear."""
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -87,3 +89,77 @@ def run_visit_counter(spark: SparkSession, folder: str, checkpoint: str, sink: s
     if query.exception() is not None:
         raise query.exception()
     return spark.read.parquet(sink)
+
+
+# ------------------------------------------------------------ hourly visits
+
+def counter_hits_timed(hits: DataFrame, route: str = COUNTER_ROUTE,
+                       status: int = OK_STATUS) -> DataFrame:
+    """Successful counter requests with their service time (copies included)."""
+    return hits.where((F.col("route") == route) & (F.col("status") == status)).select("hit_id", "hit_at")
+
+
+def hourly_visit_counts(hits: DataFrame) -> DataFrame:
+    """Batch form: distinct successful counter requests per hour of service."""
+    visits = (counter_hits_timed(hits).groupBy("hit_id").agg(F.min("hit_at").alias("hit_at")))
+    return (visits.groupBy(F.date_trunc("hour", F.col("hit_at")).cast("timestamp_ntz").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("visits")).orderBy("hour"))
+
+
+def hourly_visit_stream(hit_stream: DataFrame, lateness: str = "4 days",
+                        window: str = "1 hour") -> DataFrame:
+    """Streaming visits per hour of service, with state bounded by an event-time watermark.
+
+    A redelivered id is dropped while its first copy is within ``lateness``
+    of the newest service time seen; hourly counts are final once the
+    watermark passes them, and their state is then dropped. Lines later
+    than ``lateness`` would be left out, so choose it above the log's
+    longest delivery delay. Windows follow the session time zone.
+    """
+    timed = counter_hits_timed(hit_stream).withColumn("hit_at", F.col("hit_at").cast("timestamp"))
+    unique = timed.withWatermark("hit_at", lateness).dropDuplicatesWithinWatermark(["hit_id"])
+    return unique.groupBy(F.window("hit_at", window).alias("w")).agg(
+        F.count(F.lit(1)).alias("visits"))
+
+
+def _append_updates(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Update mode: each batch holds the windows it changed, with their new
+        # totals; the batch id orders revisions, and a replayed batch repeats them.
+        (batch.select(F.col("w.start").cast("timestamp_ntz").alias("hour"),
+                      F.col("visits").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch"))
+         .write.mode("append").parquet(path))
+    return write
+
+
+def read_hourly_visits(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest total of every hour written by :func:`start_hourly_visits`."""
+    try:
+        revisions = spark.read.parquet(sink)
+    except AnalysisException:
+        # Nothing has been counted yet.
+        return spark.createDataFrame([], "hour timestamp_ntz, visits bigint")
+    return (revisions.groupBy("hour").agg(F.max_by("visits", "batch").alias("visits"))
+            .orderBy("hour"))
+
+
+def start_hourly_visits(hit_stream: DataFrame, checkpoint: str, sink: str,
+                        lateness: str = "4 days", available_now: bool = True) -> StreamingQuery:
+    """Start the hourly stream; revised hourly totals are appended to Parquet at ``sink``."""
+    writer = (hourly_visit_stream(hit_stream, lateness).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(_append_updates(sink)))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_hourly_visits(spark: SparkSession, folder: str, checkpoint: str, sink: str, schema,
+                      pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                      lateness: str = "4 days") -> DataFrame:
+    """Process everything available now and return the hourly totals so far."""
+    stream = read_hit_stream(spark, folder, schema, pattern, max_files_per_trigger)
+    query = start_hourly_visits(stream, checkpoint, sink, lateness)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return read_hourly_visits(spark, sink)

@@ -82,3 +82,29 @@ def test_backend_profile_against_brute_force(spark):
         k = math.ceil(0.95 * len(lat))
         first, last = lat.index(row.p95_latency_ms) + 1, len(lat) - lat[::-1].index(row.p95_latency_ms)
         assert first - 1 <= k <= last + 1
+
+
+def test_hourly_stream_across_batches_and_restart(spark, scratch_dir):
+    from reelstat.streaming.visits import hourly_visit_counts, run_hourly_visits
+
+    def hits(rows):
+        # Made-up log lines: (id, served, received, status).
+        df = spark.createDataFrame(rows, "hit_id long, a string, b string, status int")
+        return df.select("hit_id", F.to_timestamp_ntz("a").alias("hit_at"),
+                         F.to_timestamp_ntz("b").alias("received_at"), F.lit("p").alias("pod"),
+                         F.lit("/api/counter").alias("route"), "status", F.lit(1.0).alias("latency_ms"))
+    first = hits([(1, "2025-06-01 10:05:00", "2025-06-01 10:05:01", 200),
+                  (2, "2025-06-01 10:50:00", "2025-06-01 10:50:00", 200),
+                  (3, "2025-06-01 11:10:00", "2025-06-01 11:10:00", 500)])
+    second = hits([(2, "2025-06-01 10:50:00", "2025-06-02 09:00:00", 200),
+                   (4, "2025-06-01 10:59:59", "2025-06-02 09:30:00", 200),
+                   (5, "2025-06-02 09:40:00", "2025-06-02 09:40:00", 200)])
+    src, state, sink = (os.path.join(scratch_dir, x) for x in ("log", "state", "hours"))
+    first.write.parquet(os.path.join(src, "a"))
+    got = run_hourly_visits(spark, src, state, sink, first.schema)
+    assert [(str(r.hour), r.visits) for r in got.collect()] == [("2025-06-01 10:00:00", 2)]
+    second.write.parquet(os.path.join(src, "b"))
+    got = run_hourly_visits(spark, src, state, sink, first.schema)
+    want = hourly_visit_counts(first.unionByName(second))
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+    assert [r.visits for r in got.collect()] == [3, 1]
