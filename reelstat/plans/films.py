@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat import presets as P
@@ -39,6 +39,7 @@ from reelstat.operators.profiling import (
 from reelstat.operators.quantiles import approx_median, approx_percentile, exact_percentile
 from reelstat.operators.relational import top_k, top_k_per_group
 from reelstat.operators.scoring import lift_columns, marginal_totals, pair_cells, weighted_scores
+from reelstat.sources.csv import FILE_ORDER, read_film_csv
 
 OrderBy = str | Sequence[str] | None
 
@@ -380,8 +381,8 @@ def imputed_stats(imputed: DataFrame) -> DataFrame:
     return numeric_stats_wide(imputed, [P.RATING, P.YEAR])
 
 
-def lift_from_files(spark, path, dialect: str = "multiline", rounded: bool = True) -> DataFrame:
+def lift_from_files(spark: SparkSession, path: str, dialect: str = "multiline",
+                    rounded: bool = True) -> DataFrame:
     """The lift ranking straight from CSV files (rounded, or unrounded with totals)."""
-    from reelstat.sources.csv import FILE_ORDER, read_film_csv
     raw = read_film_csv(spark, path, dialect)
     return lift_from_records(raw, FILE_ORDER) if rounded else lift_unrounded(raw, FILE_ORDER)

@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat import presets as P
 from reelstat.plans import films
 from reelstat.session import Kept, keep
+from reelstat.sources.csv import FILE_ORDER, read_film_csv
 from reelstat.sources.tables import schema_report
 
 OrderBy = str | Sequence[str]
@@ -140,13 +141,11 @@ def imputing_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
     return Report(sections, [*held, imputed])
 
 
-def strict_report_from_files(spark, path, dialect: str = "multiline") -> Report:
+def strict_report_from_files(spark: SparkSession, path: str, dialect: str = "multiline") -> Report:
     """The strict job on CSV files, first copies taken in file order."""
-    from reelstat.sources.csv import FILE_ORDER, read_film_csv
     return strict_report(read_film_csv(spark, path, dialect), FILE_ORDER, keep_raw=True)
 
 
-def imputing_report_from_files(spark, path, dialect: str = "lines") -> Report:
+def imputing_report_from_files(spark: SparkSession, path: str, dialect: str = "lines") -> Report:
     """The imputing job on CSV files."""
-    from reelstat.sources.csv import FILE_ORDER, read_film_csv
     return imputing_report(read_film_csv(spark, path, dialect), FILE_ORDER, keep_raw=True)
