@@ -21,10 +21,19 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
+    try:
+        sc_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext only know the setting.
+        return None
     return sc_dir.rstrip("/") if sc_dir else None
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode (one machine)."""
+    return spark.conf.get("spark.master", "").startswith("local")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str | None:
     """A new, unused path under the checkpoint folder for one run's table.
 
@@ -34,7 +43,7 @@ def scratch_path(spark: SparkSession, label: str) -> str | None:
     """
     root = checkpoint_root(spark)
     if root is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             return None
         root = tempfile.mkdtemp(prefix="reelstat-")
     return f"{root}/reelstat/{label}-{uuid.uuid4().hex}"
