@@ -40,6 +40,7 @@ from reelstat.operators.quantiles import approx_median, approx_percentile, exact
 from reelstat.operators.relational import top_k, top_k_per_group
 from reelstat.operators.scoring import lift_columns, marginal_totals, pair_cells, weighted_scores
 from reelstat.sources.csv import FILE_ORDER, read_film_csv
+from reelstat.sources.tables import register_views
 
 OrderBy = str | Sequence[str] | None
 
@@ -117,6 +118,12 @@ def movie_directors(movies: DataFrame) -> DataFrame:
     return explode_tokens(movies, P.DIRECTORS, "director", P.LIST_SEP, P.DIRECTOR_EXCLUDED, keep)
 
 
+def register_film_views(movies: DataFrame) -> None:
+    """Expose the strict table and its bridges to SQL as ``movies``, ``movie_genres`` and ``movie_directors``."""
+    register_views(movies=movies, movie_genres=movie_genres(movies),
+                   movie_directors=movie_directors(movies))
+
+
 def cleaning_audit_strict(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN) -> DataFrame:
     """Record count before and after strict cleaning."""
     return cleaning_audit(raw, clean_strict(raw, order_by, columns=[P.KEY]))

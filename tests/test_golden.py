@@ -155,3 +155,14 @@ def test_nan_rating_is_kept_by_imputing_means(spark):
     assert dist.movie_count == 2 and dist.avg_rating != dist.avg_rating
     assert films.top_rated(imputed).first().title == "N"
     assert films.clean_strict(df).count() == 1
+
+
+def test_sql_over_registered_views(spark, strict):
+    from reelstat.sources.tables import run_sql
+    films.register_film_views(strict)
+    got = run_sql(spark, """
+        WITH per_genre AS (SELECT genre, COUNT(*) AS n FROM movie_genres GROUP BY genre)
+        SELECT genre, n FROM per_genre WHERE n >= 1 ORDER BY n DESC, genre""").collect()
+    assert [tuple(r) for r in got] == [("Drama", 3), ("Comedy", 1), ("Crime", 1)]
+    assert run_sql(spark, "SELECT COUNT(*) FROM movies").first()[0] == 5
+    assert run_sql(spark, "SELECT COUNT(*) FROM movie_directors").first()[0] == 5
