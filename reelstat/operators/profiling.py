@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.scalar import format_percent, ratio
 from reelstat.operators.cleaning import is_missing
+from reelstat.operators.relational import attach_scalars
 
 
 def missing_profile(df: DataFrame, mode: str = "blank", as_percent: bool = False) -> DataFrame:
@@ -71,5 +72,5 @@ def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row: ``rows_before``, ``rows_after`` and ``rows_removed``."""
     before = raw.agg(F.count(F.lit(1)).alias("rows_before"))
     after = clean.agg(F.count(F.lit(1)).alias("rows_after"))
-    return (before.crossJoin(after)
+    return (attach_scalars(before, after)
             .withColumn("rows_removed", F.col("rows_before") - F.col("rows_after")))

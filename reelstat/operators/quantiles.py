@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelstat.operators.relational import attach_scalars
+
 # Rank accuracy of the approximate percentile that brackets the exact one.
 # The bracket holds about 6·n/EXACT_ACCURACY rows.
 EXACT_ACCURACY = 100_000
@@ -65,7 +67,7 @@ def exact_percentile(df: DataFrame, column: str, p: float = 0.5,
                         .alias("b"), F.count(F.lit(1)).alias("n"))
                .select(F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"),
                        F.greatest(F.ceil(F.lit(float(p)) * F.col("n")), F.lit(1)).alias("k")))
-    inside = vals.crossJoin(F.broadcast(bracket)).where(F.col("v") <= F.col("hi"))
+    inside = attach_scalars(vals, bracket).where(F.col("v") <= F.col("hi"))
     # Everything below the bracket becomes one group with a NULL value.
     counts = (inside.groupBy(F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("w"), "k")
               .agg(F.count(F.lit(1)).alias("c")))

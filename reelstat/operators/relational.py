@@ -36,11 +36,13 @@ def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Put the columns of a one-row frame on every row.
+    """Put the columns of a one-row frame (a global aggregate) on every row.
 
-    The one-row side is broadcast: its size is one row by construction.
+    Each column becomes a scalar subquery: Spark computes the one row once,
+    merges subqueries over the same frame, and inlines the values, so no
+    join is planned. An empty frame gives NULLs.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
 def row_count(df: DataFrame, alias: str = "count") -> DataFrame:

@@ -32,7 +32,7 @@ def vote_prior(rated: DataFrame, rating: str, votes: str, p: float = 0.75,
         m = exact_percentile(rated, votes, p, "prior_votes")
     else:
         m = approx_percentile(rated, votes, p, accuracy, "prior_votes")
-    return mean.crossJoin(m.select(F.col("prior_votes").cast("bigint").alias("prior_votes")))
+    return attach_scalars(mean, m.select(F.col("prior_votes").cast("bigint").alias("prior_votes")))
 
 
 def weighted_scores(items: DataFrame, rating: str, votes: str, p: float = 0.75,

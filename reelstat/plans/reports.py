@@ -92,9 +92,7 @@ def strict_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
     movies = clean.df
     genres = films.movie_genres(movies)
     directors = films.movie_directors(movies)
-    total = profiled.agg(F.count(F.lit(1)).alias("rows_before"))
-    audit = (total.crossJoin(movies.agg(F.count(F.lit(1)).alias("rows_after")))
-             .withColumn("rows_removed", F.col("rows_before") - F.col("rows_after")))
+    audit = films.cleaning_audit(profiled, movies)
     sections = {
         "schema": schema_report(profiled),
         "preview": films.preview_rows(raw, order),

@@ -10,6 +10,7 @@ from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+
 from reelstat.functions import exact_mean_rounded, rounded_ratio, split_tokens, split_trimmed, trim_token
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
