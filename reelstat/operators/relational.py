@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 
 def project(df: DataFrame, *columns: str | Column, **derived: Column) -> DataFrame:
-    """Select columns and add derived ones (``name=expression``)."""
-    out = df.select(*columns) if columns else df
-    return out.withColumns(derived) if derived else out
+    """Select columns and add derived ones (``name=expression`` over the input's columns).
+
+    Without ``columns`` every input column is kept.
+    """
+    if not columns:
+        return df.withColumns(derived) if derived else df
+    return df.select(*columns, *[e.alias(n) for n, e in derived.items()])
 
 
 def filter_rows(df: DataFrame, *conditions: Column | str) -> DataFrame:

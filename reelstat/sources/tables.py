@@ -60,12 +60,6 @@ def schema_report(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, _SCHEMA_REPORT)
 
 
-def type_report(fields: Sequence[tuple[str, str]], spark: SparkSession) -> DataFrame:
-    """Schema-report rows for named types that are not yet a frame's schema."""
-    rows = [(i, name, dtype, True) for i, (name, dtype) in enumerate(fields, 1)]
-    return spark.createDataFrame(rows, _SCHEMA_REPORT)
-
-
 def literal_frame(spark: SparkSession, **values: object) -> DataFrame:
     """One row with the given literal values."""
     return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
