@@ -44,20 +44,32 @@ def running_visit_count(hit_stream: DataFrame) -> DataFrame:
     return visits.groupBy().agg(F.count(F.lit(1)).alias("visit_count"))
 
 
-def _overwrite(path: str):
+def _append_total(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode: the batch holds the whole running total, so
-        # rewriting it is idempotent when a batch is replayed.
-        batch.select(F.col("visit_count").cast("bigint")).write.mode("overwrite").parquet(path)
+        # Complete mode: the batch holds the whole running total. Each batch
+        # appends its total under its id, so nothing is ever deleted and a
+        # replayed batch only repeats the same row.
+        (batch.select(F.col("visit_count").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch"))
+         .write.mode("append").parquet(path))
     return write
 
 
+def read_visit_total(spark: SparkSession, sink: str) -> DataFrame:
+    """One row, ``visit_count``: the latest running total written by the counter stream; 0 before any."""
+    try:
+        totals = spark.read.parquet(sink)
+    except AnalysisException:
+        totals = spark.createDataFrame([], "visit_count bigint, batch bigint")
+    return totals.agg(F.coalesce(F.max_by("visit_count", "batch"), F.lit(0).cast("bigint"))
+                      .alias("visit_count"))
+
+
 def start_visit_counter(hit_stream: DataFrame, checkpoint: str, sink: str,
                         available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Start the counter stream; the latest total is written to Parquet at ``sink``."""
+    """Start the counter stream; each batch appends the running total to Parquet at ``sink``."""
     writer = (running_visit_count(hit_stream).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(_overwrite(sink)))
+              .option("checkpointLocation", checkpoint).foreachBatch(_append_total(sink)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -88,7 +100,7 @@ def run_visit_counter(spark: SparkSession, folder: str, checkpoint: str, sink: s
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(sink)
+    return read_visit_total(spark, sink)
 
 
 # ------------------------------------------------------------ hourly visits
