@@ -34,13 +34,33 @@ def visit_count(hits: DataFrame) -> DataFrame:
     return counter_hits(hits).agg(F.count_distinct("hit_id").alias("visit_count"))
 
 
-def running_visit_count(hit_stream: DataFrame) -> DataFrame:
+def _first_copies(batches):
+    for pdf in batches:
+        yield pdf.drop_duplicates("hit_id")
+
+
+def collapse_copies(lines: DataFrame) -> DataFrame:
+    """Keep one line per request id within each Arrow batch of a partition.
+
+    Streaming allows no partial aggregation before a stateful operator, so a
+    request id redelivered very many times would send every copy to the one
+    task that owns its state. Collapsing copies where they arrive bounds
+    that to one row per batch, whatever the skew; the stateful step then
+    removes the copies that remain across batches and partitions.
+    """
+    return lines.mapInPandas(_first_copies, lines.schema)
+
+
+def running_visit_count(hit_stream: DataFrame, collapse: bool = True) -> DataFrame:
     """Streaming running total: each request id counts once across all batches.
 
     No watermark: late lines must still count, so the ids seen are kept for
     the life of the query.
     """
-    visits = counter_hits(hit_stream).dropDuplicates(["hit_id"])
+    hits = counter_hits(hit_stream)
+    if collapse:
+        hits = collapse_copies(hits)
+    visits = hits.dropDuplicates(["hit_id"])
     return visits.groupBy().agg(F.count(F.lit(1)).alias("visit_count"))
 
 
@@ -128,7 +148,8 @@ def hourly_visit_stream(hit_stream: DataFrame, lateness: str = "4 days",
     than ``lateness`` would be left out, so choose it above the log's
     longest delivery delay. Windows follow the session time zone.
     """
-    timed = counter_hits_timed(hit_stream).withColumn("hit_at", F.col("hit_at").cast("timestamp"))
+    timed = collapse_copies(counter_hits_timed(hit_stream)).withColumn(
+        "hit_at", F.col("hit_at").cast("timestamp"))
     unique = timed.withWatermark("hit_at", lateness).dropDuplicatesWithinWatermark(["hit_id"])
     return unique.groupBy(F.window("hit_at", window).alias("w")).agg(
         F.count(F.lit(1)).alias("visits"))

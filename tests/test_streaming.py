@@ -108,3 +108,16 @@ def test_hourly_stream_across_batches_and_restart(spark, scratch_dir):
     want = hourly_visit_counts(first.unionByName(second))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
     assert [r.visits for r in got.collect()] == [3, 1]
+
+
+def test_stream_counts_a_massively_redelivered_id_once(spark, scratch_dir):
+    from reelstat.streaming.visits import running_visit_count
+    rows = [(7, "/api/counter", 200)] * 5000 + [(i, "/api/counter", 200) for i in range(100, 130)]
+    hot = _hits(spark, rows).repartition(4)
+    src = os.path.join(scratch_dir, "log")
+    hot.write.parquet(src)
+    got = run_visit_counter(spark, src, os.path.join(scratch_dir, "state"),
+                            os.path.join(scratch_dir, "total"), hot.schema, max_files_per_trigger=1)
+    assert got.first().visit_count == 31
+    stream = spark.readStream.schema(hot.schema).parquet(src)
+    assert "MapInPandas" in running_visit_count(stream)._jdf.queryExecution().toString()
