@@ -34,11 +34,6 @@ def visit_count(hits: DataFrame) -> DataFrame:
     return counter_hits(hits).agg(F.count_distinct("hit_id").alias("visit_count"))
 
 
-def _first_copies(batches):
-    for pdf in batches:
-        yield pdf.drop_duplicates("hit_id")
-
-
 def collapse_copies(lines: DataFrame) -> DataFrame:
     """Keep one line per request id within each Arrow batch of a partition.
 
@@ -48,7 +43,13 @@ def collapse_copies(lines: DataFrame) -> DataFrame:
     that to one row per batch, whatever the skew; the stateful step then
     removes the copies that remain across batches and partitions.
     """
-    return lines.mapInPandas(_first_copies, lines.schema)
+    # Defined here so that it is shipped to the Python workers by value: they
+    # need not be able to import this package.
+    def first_copies(batches):
+        for pdf in batches:
+            yield pdf.drop_duplicates("hit_id")
+
+    return lines.mapInPandas(first_copies, lines.schema)
 
 
 def running_visit_count(hit_stream: DataFrame, collapse: bool = True) -> DataFrame:
