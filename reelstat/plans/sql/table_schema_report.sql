@@ -1,7 +1,6 @@
 -- Columns of the raw film table.
-SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS field,
-       CASE lower(data_type) WHEN 'varchar' THEN 'string' WHEN 'integer' THEN 'int'
-            ELSE lower(data_type) END AS type,
-       is_nullable = 'YES' AS nullable
-FROM information_schema.columns WHERE table_name = 'film_records'
-ORDER BY ordinal_position
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS field,
+       CASE lower(column_type) WHEN 'varchar' THEN 'string' WHEN 'integer' THEN 'int'
+            ELSE lower(column_type) END AS type,
+       "null" = 'YES' AS nullable
+FROM (DESCRIBE film_records)
