@@ -58,6 +58,12 @@ class Report:
             out = out.unionByName(c)
         return out
 
+    def show(self, n: int = 20, truncate: bool = False) -> None:
+        """Print every section under its name, as the analysis jobs report them."""
+        for name, df in self.sections.items():
+            print(f"--- {name} ---")
+            df.show(n, truncate=truncate)
+
     def release(self) -> None:
         """Let go of the kept tables; the sections cannot be read afterwards."""
         for k in self.kept:

@@ -72,3 +72,14 @@ def test_csv_lift_equals_sql_on_parsed_records(spark, name):
     want = cur.fetchall()
     assert len(want) > 0
     assert_same(got.collect(), got.columns, want, [d[0] for d in cur.description], ordered=True)
+
+
+def test_report_show_prints_every_section(spark, sf0001, capsys):
+    raw = spark.read.parquet(f"{sf0001}/film_records.parquet")
+    report = reports.imputing_report(raw)
+    try:
+        report.show(n=2)
+        out = capsys.readouterr().out
+        assert all(f"--- {name} ---" in out for name in reports.IMPUTING_SECTIONS)
+    finally:
+        report.release()
