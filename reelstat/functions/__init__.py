@@ -4,6 +4,8 @@ from reelstat.functions.scalar import (
     UNICODE_SPACE_CLASS,
     exact_mean_rounded,
     exact_mean_whole,
+    fixed_point_mean,
+    fixed_point_stddev,
     floor_bucket,
     format_percent,
     int_div,
@@ -21,6 +23,8 @@ __all__ = [
     "UNICODE_SPACE_CLASS",
     "exact_mean_rounded",
     "exact_mean_whole",
+    "fixed_point_mean",
+    "fixed_point_stddev",
     "floor_bucket",
     "format_percent",
     "int_div",

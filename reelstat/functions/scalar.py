@@ -115,6 +115,45 @@ def exact_mean_rounded(col: Column | str, digits: int = 2, scale: int = 1,
     return mean
 
 
+def _scaled_whole(col: Column | str, scale: int) -> Column:
+    c = _col(col)
+    return F.round(F.when(~F.isnan(c), c) * F.lit(10**scale)).cast("decimal(38,0)")
+
+
+def _nan_guard(col: Column | str, value: Column, keep_nan: bool) -> Column:
+    if not keep_nan:
+        return value
+    return F.when(F.max(F.isnan(_col(col)).cast("int")) == 1, F.lit(float("nan"))).otherwise(value)
+
+
+def fixed_point_mean(col: Column | str, scale: int = 0, keep_nan: bool = False) -> Column:
+    """Aggregate: mean of values with ``scale`` decimals, from their exact integer sum.
+
+    The sum is exact, so the one division at the end gives the same double
+    whatever the partitioning or summation order. NULL without values; with
+    ``keep_nan`` a NaN among the values gives NaN.
+    """
+    t = _scaled_whole(col, scale)
+    n = F.count(t)
+    mean = F.when(n > 0, F.sum(t).cast("double") / (n * F.lit(10**scale)).cast("double"))
+    return _nan_guard(col, mean, keep_nan)
+
+
+def fixed_point_stddev(col: Column | str, scale: int = 0, keep_nan: bool = False) -> Column:
+    """Aggregate: sample standard deviation of values with ``scale`` decimals, from exact moments.
+
+    ``sqrt((n·Σt² − (Σt)²) / (n·(n−1))) / 10^scale`` with ``t`` the values as
+    whole numbers: the numerator is exact, so the result does not depend on
+    summation order. NULL below two values.
+    """
+    t = _scaled_whole(col, scale)
+    n = F.count(t)
+    exact = n.cast("decimal(38,0)") * F.sum(t * t) - F.sum(t) * F.sum(t)
+    var = exact.cast("double") / (n.cast("double") * (n - F.lit(1)).cast("double"))
+    std = F.when(n > 1, F.sqrt(var) / F.lit(float(10**scale)))
+    return _nan_guard(col, std, keep_nan)
+
+
 def exact_mean_whole(col: Column | str) -> Column:
     """Aggregate: mean of whole numbers rounded half up to a whole number, as double."""
     c = _col(col)

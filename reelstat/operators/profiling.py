@@ -6,12 +6,12 @@ once however many columns it has.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.functions.scalar import format_percent, ratio
+from reelstat.functions.scalar import fixed_point_mean, fixed_point_stddev, format_percent, ratio
 from reelstat.operators.cleaning import is_missing
 from reelstat.operators.relational import attach_scalars
 
@@ -34,14 +34,30 @@ def missing_profile(df: DataFrame, mode: str = "blank", as_percent: bool = False
     return long.select("field", F.col("missing_count").cast("bigint"), share)
 
 
-def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _mean(c: str, scales: Mapping[str, int] | None, keep_nan: bool = False):
+    if scales and c in scales:
+        return fixed_point_mean(c, scales[c], keep_nan)
+    return F.avg(c)
+
+
+def _stddev(c: str, scales: Mapping[str, int] | None, keep_nan: bool = False):
+    if scales and c in scales:
+        return fixed_point_stddev(c, scales[c], keep_nan)
+    return F.stddev_samp(c)
+
+
+def numeric_summary(df: DataFrame, columns: Sequence[str],
+                    scales: Mapping[str, int] | None = None) -> DataFrame:
     """Four rows labelled ``mean``, ``stddev``, ``min`` and ``max``; one double column per input.
 
     Statistics skip NULLs; the standard deviation is the sample form, NULL
-    below two values.
+    below two values. ``scales`` names columns whose values have a fixed
+    number of decimals; their mean and deviation come from exact integer
+    moments and do not depend on partitioning.
     """
-    stats = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
-    aggs = [fn(F.col(c)).cast("double").alias(f"_{s}_{i}")
+    stats = {"mean": lambda c: _mean(c, scales), "stddev": lambda c: _stddev(c, scales),
+             "min": F.min, "max": F.max}
+    aggs = [fn(c).cast("double").alias(f"_{s}_{i}")
             for s, fn in stats.items() for i, c in enumerate(columns)]
     one = df.agg(*aggs)
     rows = []
@@ -52,11 +68,16 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return one.selectExpr(f"stack({len(stats)}, {', '.join(rows)}) as (summary, {names})")
 
 
-def numeric_stats_wide(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row: every ``<c>_mean``, then ``<c>_std``, ``<c>_min`` and ``<c>_max``."""
+def numeric_stats_wide(df: DataFrame, columns: Sequence[str],
+                       scales: Mapping[str, int] | None = None) -> DataFrame:
+    """One row: every ``<c>_mean``, then ``<c>_std``, ``<c>_min`` and ``<c>_max``.
+
+    As in Spark's own statistics, a NaN makes mean and deviation NaN.
+    ``scales`` works as in :func:`numeric_summary`.
+    """
     return df.agg(
-        *[F.avg(c).alias(f"{c}_mean") for c in columns],
-        *[F.stddev_samp(c).alias(f"{c}_std") for c in columns],
+        *[_mean(c, scales, keep_nan=True).alias(f"{c}_mean") for c in columns],
+        *[_stddev(c, scales, keep_nan=True).alias(f"{c}_std") for c in columns],
         *[F.min(c).alias(f"{c}_min") for c in columns],
         *[F.max(c).alias(f"{c}_max") for c in columns],
     )

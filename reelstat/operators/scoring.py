@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.functions.scalar import rounded_ratio, tenths
+from reelstat.functions.scalar import fixed_point_mean, rounded_ratio, tenths
 from reelstat.operators.quantiles import approx_percentile, exact_percentile
 from reelstat.operators.relational import attach_scalars
 
@@ -18,13 +18,14 @@ def vote_prior(rated: DataFrame, rating: str, votes: str, p: float = 0.75,
                accuracy: int = 10000, exact: bool = False, scale: int = 1) -> DataFrame:
     """One row: the prior mean rating and prior vote count of rated items.
 
-    ``prior_mean`` is the plain mean of ``rating``; ``prior_votes`` the
+    ``prior_mean`` is the plain mean of ``rating`` (from the exact sum of its
+    fixed-decimal values, so independent of partitioning); ``prior_votes`` the
     ``p`` percentile of ``votes`` (exact, or approximate with rank error
     ``n/accuracy``). ``_sum`` and ``_n`` carry the mean as an exact
     fraction of whole numbers for exact rounding downstream.
     """
     mean = rated.agg(
-        F.avg(rating).alias("prior_mean"),
+        fixed_point_mean(rating, scale).alias("prior_mean"),
         F.sum(tenths(rating, scale).cast("decimal(38,0)")).alias("_sum"),
         F.count(rating).alias("_n"),
     )

@@ -306,7 +306,7 @@ def country_string_counts(movies: DataFrame, n: int = P.TOP_N) -> DataFrame:
 
 def strict_numeric_summary(movies: DataFrame) -> DataFrame:
     """Mean, stddev, min and max of year, rating, votes and collections."""
-    return numeric_summary(movies, [P.YEAR, P.RATING, P.VOTES, P.COLLECTS])
+    return numeric_summary(movies, [P.YEAR, P.RATING, P.VOTES, P.COLLECTS], P.FIXED_DECIMALS)
 
 
 def preview_rows(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN, n: int = P.PREVIEW_N,
@@ -385,7 +385,7 @@ def genre_top_films(imputed: DataFrame, k: int = P.GENRE_TOP_K,
 
 def imputed_stats(imputed: DataFrame) -> DataFrame:
     """One wide row of mean, deviation, minimum and maximum of rating and year."""
-    return numeric_stats_wide(imputed, [P.RATING, P.YEAR])
+    return numeric_stats_wide(imputed, [P.RATING, P.YEAR], P.FIXED_DECIMALS)
 
 
 def lift_from_files(spark: SparkSession, path: str, dialect: str = "multiline",

@@ -9,8 +9,10 @@ WITH med AS (
          rating_score, rating_count, collect_count, genres, countries, directors, summary
   FROM film_records WHERE genres IS NOT NULL
 )
-SELECT avg(rating_score) AS rating_score_mean, avg(year)::DOUBLE AS year_mean,
-       stddev_samp(rating_score) AS rating_score_std, stddev_samp(year) AS year_std,
+SELECT CASE WHEN bool_or(isnan(rating_score)) THEN 'NaN'::DOUBLE ELSE CAST(sum(CAST(round(CASE WHEN NOT isnan(rating_score) THEN rating_score END * 10) AS HUGEINT)) AS DOUBLE) / (count(CASE WHEN NOT isnan(rating_score) THEN rating_score END) * 10)::DOUBLE END AS rating_score_mean,
+       CAST(sum(CAST(year AS HUGEINT)) AS DOUBLE) / (count(year) * 1)::DOUBLE AS year_mean,
+       CASE WHEN bool_or(isnan(rating_score)) THEN 'NaN'::DOUBLE ELSE CASE WHEN count(CASE WHEN NOT isnan(rating_score) THEN rating_score END) > 1 THEN sqrt(CAST(count(CASE WHEN NOT isnan(rating_score) THEN rating_score END)::HUGEINT * sum(CAST(round(CASE WHEN NOT isnan(rating_score) THEN rating_score END * 10) AS HUGEINT) * CAST(round(CASE WHEN NOT isnan(rating_score) THEN rating_score END * 10) AS HUGEINT)) - sum(CAST(round(CASE WHEN NOT isnan(rating_score) THEN rating_score END * 10) AS HUGEINT)) * sum(CAST(round(CASE WHEN NOT isnan(rating_score) THEN rating_score END * 10) AS HUGEINT)) AS DOUBLE) / (count(CASE WHEN NOT isnan(rating_score) THEN rating_score END)::DOUBLE * (count(CASE WHEN NOT isnan(rating_score) THEN rating_score END) - 1)::DOUBLE)) / 10.0 END END AS rating_score_std,
+       CASE WHEN count(year) > 1 THEN sqrt(CAST(count(year)::HUGEINT * sum(CAST(year AS HUGEINT) * CAST(year AS HUGEINT)) - sum(CAST(year AS HUGEINT)) * sum(CAST(year AS HUGEINT)) AS DOUBLE) / (count(year)::DOUBLE * (count(year) - 1)::DOUBLE)) / 1.0 END AS year_std,
        min(rating_score) AS rating_score_min, min(year) AS year_min,
        max(rating_score) AS rating_score_max, max(year) AS year_max
 FROM imputed

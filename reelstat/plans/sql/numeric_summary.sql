@@ -1,4 +1,5 @@
--- Mean, stddev, min and max of the four numbers of the strict table.
+-- Mean, stddev, min and max of the four numbers of the strict table; means and deviations
+-- from exact integer moments of the fixed-decimal values.
 WITH first_copy AS (
   SELECT * FROM film_records
   QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY src_order) = 1
@@ -13,14 +14,10 @@ WITH first_copy AS (
   WHERE year IS NOT NULL AND NOT isnan(year)
     AND rating_score IS NOT NULL AND NOT isnan(rating_score)
 )
-SELECT 'mean' AS summary, avg(year)::DOUBLE AS year, avg(rating_score) AS rating_score,
-       avg(rating_count)::DOUBLE AS rating_count, avg(collect_count)::DOUBLE AS collect_count FROM strict
+SELECT 'mean' AS summary, CAST(sum(CAST(year AS HUGEINT)) AS DOUBLE) / (count(year) * 1)::DOUBLE AS year, CAST(sum(CAST(round(rating_score * 10) AS HUGEINT)) AS DOUBLE) / (count(rating_score) * 10)::DOUBLE AS rating_score, CAST(sum(CAST(rating_count AS HUGEINT)) AS DOUBLE) / (count(rating_count) * 1)::DOUBLE AS rating_count, CAST(sum(CAST(collect_count AS HUGEINT)) AS DOUBLE) / (count(collect_count) * 1)::DOUBLE AS collect_count FROM strict
 UNION ALL
-SELECT 'stddev', stddev_samp(year), stddev_samp(rating_score), stddev_samp(rating_count),
-       stddev_samp(collect_count) FROM strict
+SELECT 'stddev', CASE WHEN count(year) > 1 THEN sqrt(CAST(count(year)::HUGEINT * sum(CAST(year AS HUGEINT) * CAST(year AS HUGEINT)) - sum(CAST(year AS HUGEINT)) * sum(CAST(year AS HUGEINT)) AS DOUBLE) / (count(year)::DOUBLE * (count(year) - 1)::DOUBLE)) / 1.0 END, CASE WHEN count(rating_score) > 1 THEN sqrt(CAST(count(rating_score)::HUGEINT * sum(CAST(round(rating_score * 10) AS HUGEINT) * CAST(round(rating_score * 10) AS HUGEINT)) - sum(CAST(round(rating_score * 10) AS HUGEINT)) * sum(CAST(round(rating_score * 10) AS HUGEINT)) AS DOUBLE) / (count(rating_score)::DOUBLE * (count(rating_score) - 1)::DOUBLE)) / 10.0 END, CASE WHEN count(rating_count) > 1 THEN sqrt(CAST(count(rating_count)::HUGEINT * sum(CAST(rating_count AS HUGEINT) * CAST(rating_count AS HUGEINT)) - sum(CAST(rating_count AS HUGEINT)) * sum(CAST(rating_count AS HUGEINT)) AS DOUBLE) / (count(rating_count)::DOUBLE * (count(rating_count) - 1)::DOUBLE)) / 1.0 END, CASE WHEN count(collect_count) > 1 THEN sqrt(CAST(count(collect_count)::HUGEINT * sum(CAST(collect_count AS HUGEINT) * CAST(collect_count AS HUGEINT)) - sum(CAST(collect_count AS HUGEINT)) * sum(CAST(collect_count AS HUGEINT)) AS DOUBLE) / (count(collect_count)::DOUBLE * (count(collect_count) - 1)::DOUBLE)) / 1.0 END FROM strict
 UNION ALL
-SELECT 'min', min(year)::DOUBLE, min(rating_score), min(rating_count)::DOUBLE,
-       min(collect_count)::DOUBLE FROM strict
+SELECT 'min', min(year)::DOUBLE, min(rating_score), min(rating_count)::DOUBLE, min(collect_count)::DOUBLE FROM strict
 UNION ALL
-SELECT 'max', max(year)::DOUBLE, max(rating_score), max(rating_count)::DOUBLE,
-       max(collect_count)::DOUBLE FROM strict
+SELECT 'max', max(year)::DOUBLE, max(rating_score), max(rating_count)::DOUBLE, max(collect_count)::DOUBLE FROM strict

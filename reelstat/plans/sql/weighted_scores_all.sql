@@ -13,7 +13,8 @@ WITH first_copy AS (
   WHERE year IS NOT NULL AND NOT isnan(year)
     AND rating_score IS NOT NULL AND NOT isnan(rating_score)
 ), rated AS (SELECT * FROM strict WHERE rating_count > 0), prior AS (
-  SELECT avg(rating_score) AS c, CAST(quantile_disc(rating_count, 0.75) AS BIGINT) AS m FROM rated
+  SELECT CAST(sum(CAST(round(rating_score * 10) AS HUGEINT)) AS DOUBLE) / (count(rating_score) * 10)::DOUBLE AS c,
+         CAST(quantile_disc(rating_count, 0.75) AS BIGINT) AS m FROM rated
 )
 SELECT movie_id, title, rating_score, rating_count,
        rating_count::DOUBLE / (rating_count + m) * rating_score

@@ -49,6 +49,9 @@ LIST_SEP = "/"
 # Ratings are stored with one decimal place; exact means rely on it.
 RATING_SCALE = 1
 
+# Decimal places of the numeric film columns (years and counts are whole).
+FIXED_DECIMALS = {YEAR: 0, RATING: RATING_SCALE, VOTES: 0, COLLECTS: 0}
+
 # Strict cleaning types (fractional years are cut off).
 STRICT_TYPES = {YEAR: "int", RATING: "double", VOTES: "bigint", COLLECTS: "bigint"}
 

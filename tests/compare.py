@@ -33,7 +33,7 @@ def _same_value(a, b, rel: float) -> bool:
             return a is b
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+        return a == b if rel == 0 else math.isclose(a, b, rel_tol=rel)
     return a == b
 
 
@@ -46,8 +46,8 @@ def _sort_key(row):
     return out
 
 
-def assert_same(spark_rows, spark_cols, duck_rows, duck_cols, ordered: bool, rel: float = 1e-9):
-    """Same columns and rows; doubles equal within a relative tolerance."""
+def assert_same(spark_rows, spark_cols, duck_rows, duck_cols, ordered: bool, rel: float = 0.0):
+    """Same columns and rows; doubles equal exactly, or within ``rel`` when given."""
     assert list(spark_cols) == list(duck_cols), (spark_cols, duck_cols)
     a = [tuple(r) for r in spark_rows]
     b = [tuple(r) for r in duck_rows]

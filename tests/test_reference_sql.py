@@ -1,8 +1,9 @@
 """Every job that has reference SQL returns exactly what the SQL returns.
 
 The SQL runs in DuckDB over the same Parquet tables; results are compared as
-multisets, and in order when the SQL orders its rows. Doubles are compared
-with a relative tolerance of 1e-9 (sums in another order differ in the last bits).
+multisets, and in order when the SQL orders its rows. Doubles must be equal
+bit for bit: every mean, share and score is derived from exact integers with
+the same final operations on both sides, so summation order cannot matter.
 """
 
 from __future__ import annotations
