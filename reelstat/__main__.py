@@ -1,7 +1,7 @@
 """Run one job on a table folder: ``python -m reelstat JOB FOLDER [--out PATH] [--rows N]``.
 
 Without ``--out`` the first rows are shown; with it the whole result is
-written as Parquet. Use ``--list`` to see the jobs. Under spark-submit the
+written as Parquet. The two report jobs show or write every named section. Use ``--list`` to see the jobs. Under spark-submit the
 session comes from the submission; otherwise a default session is created.
 """
 
@@ -12,6 +12,15 @@ import inspect
 import sys
 
 from reelstat import jobs
+from reelstat.plans import reports
+
+
+# Report jobs print or write every named section, not only the section counts.
+REPORTS = {
+    "strict_report": lambda spark, folder: reports.strict_report(jobs.read_table(spark, folder, jobs.FILMS)),
+    "imputing_report": lambda spark, folder: reports.imputing_report(
+        jobs.read_table(spark, folder, jobs.FILMS)),
+}
 
 
 def job_names() -> list[str]:
@@ -36,6 +45,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list and a table folder")
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"reelstat-{args.job}").getOrCreate()
+    if args.job in REPORTS:
+        report = REPORTS[args.job](spark, args.folder)
+        if args.out:
+            report.write(args.out)
+        else:
+            report.show(args.rows)
+        return 0
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -58,6 +58,13 @@ class Report:
             out = out.unionByName(c)
         return out
 
+    def write(self, path: str, mode: str = "errorifexists") -> None:
+        """Write every section as Parquet under ``path/<section>``, and the counts under ``path/section_counts``."""
+        base = path.rstrip("/")
+        for name, df in self.sections.items():
+            df.write.mode(mode).parquet(f"{base}/{name}")
+        self.summary().write.mode(mode).parquet(f"{base}/section_counts")
+
     def show(self, n: int = 20, truncate: bool = False) -> None:
         """Print every section under its name, as the analysis jobs report them."""
         for name, df in self.sections.items():

@@ -83,3 +83,19 @@ def test_report_show_prints_every_section(spark, sf0001, capsys):
         assert all(f"--- {name} ---" in out for name in reports.IMPUTING_SECTIONS)
     finally:
         report.release()
+
+
+def test_report_writes_every_section(spark, sf0001, scratch_dir):
+    import os
+    raw = spark.read.parquet(f"{sf0001}/film_records.parquet")
+    report = reports.strict_report(raw)
+    out = os.path.join(scratch_dir, "report")
+    try:
+        report.write(out)
+        for name in [*reports.STRICT_SECTIONS, "section_counts"]:
+            assert spark.read.parquet(os.path.join(out, name)).count() >= 0
+        counts = {r.section: r.row_count for r in spark.read.parquet(os.path.join(out, "section_counts")).collect()}
+        for name in reports.STRICT_SECTIONS:
+            assert spark.read.parquet(os.path.join(out, name)).count() == counts[name]
+    finally:
+        report.release()
