@@ -11,7 +11,7 @@ from reelstat.plans import reports
 from reelstat.plans.sql import reference_sql
 from reelstat.sources.csv import exported_films
 from tests.compare import assert_same
-from tests.conftest import data_root
+from tests.conftest import data_folders, data_root
 
 STRICT_JOBS = {
     "preview": jobs.preview_rows, "missing": jobs.missing_profile_blank,
@@ -23,7 +23,9 @@ STRICT_JOBS = {
 }
 
 
-def test_strict_report_sections_equal_the_jobs(spark, sf001):
+@pytest.mark.parametrize("folder", data_folders("sf0.01"))
+def test_strict_report_sections_equal_the_jobs(spark, folder):
+    sf001 = f"{data_root()}/{folder}"
     raw = spark.read.parquet(f"{sf001}/film_records.parquet")
     report = reports.strict_report(raw)
     try:
@@ -38,7 +40,9 @@ def test_strict_report_sections_equal_the_jobs(spark, sf001):
         report.release()
 
 
-def test_imputing_report_uses_one_median(spark, sf001):
+@pytest.mark.parametrize("folder", data_folders("sf0.01"))
+def test_imputing_report_uses_one_median(spark, folder):
+    sf001 = f"{data_root()}/{folder}"
     raw = spark.read.parquet(f"{sf001}/film_records.parquet")
     report = reports.imputing_report(raw, relative_error=0.0)
     try:
