@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.scalar import fixed_point_mean, rounded_ratio, tenths
-from reelstat.operators.quantiles import approx_percentile, exact_percentile
+from reelstat.operators.quantiles import exact_percentile
 from reelstat.operators.relational import attach_scalars
 
 
@@ -24,16 +24,18 @@ def vote_prior(rated: DataFrame, rating: str, votes: str, p: float = 0.75,
     ``n/accuracy``). ``_sum`` and ``_n`` carry the mean as an exact
     fraction of whole numbers for exact rounding downstream.
     """
-    mean = rated.agg(
+    moments = [
         fixed_point_mean(rating, scale).alias("prior_mean"),
         F.sum(tenths(rating, scale).cast("decimal(38,0)")).alias("_sum"),
         F.count(rating).alias("_n"),
-    )
-    if exact:
-        m = exact_percentile(rated, votes, p, "prior_votes")
-    else:
-        m = approx_percentile(rated, votes, p, accuracy, "prior_votes")
-    return attach_scalars(mean, m.select(F.col("prior_votes").cast("bigint").alias("prior_votes")))
+    ]
+    if not exact:
+        # One pass: the sketch is one more aggregate over the same rows.
+        sketch = F.percentile_approx(F.col(votes), p, accuracy).cast("bigint").alias("prior_votes")
+        return rated.agg(*moments, sketch)
+    m = exact_percentile(rated, votes, p, "prior_votes")
+    return attach_scalars(rated.agg(*moments),
+                          m.select(F.col("prior_votes").cast("bigint").alias("prior_votes")))
 
 
 def weighted_scores(items: DataFrame, rating: str, votes: str, p: float = 0.75,
