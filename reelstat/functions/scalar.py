@@ -115,43 +115,47 @@ def exact_mean_rounded(col: Column | str, digits: int = 2, scale: int = 1,
     return mean
 
 
-def _scaled_whole(col: Column | str, scale: int) -> Column:
-    c = _col(col)
-    return F.round(F.when(~F.isnan(c), c) * F.lit(10**scale)).cast("decimal(38,0)")
+def _scaled_whole_sql(col: str, scale: int) -> str:
+    c = f"`{col}`"
+    return f"CAST(round(CASE WHEN NOT isnan({c}) THEN {c} END * {10**scale}) AS DECIMAL(38,0))"
 
 
-def _nan_guard(col: Column | str, value: Column, keep_nan: bool) -> Column:
+def _nan_guard_sql(col: str, body: str, keep_nan: bool) -> str:
     if not keep_nan:
-        return value
-    return F.when(F.max(F.isnan(_col(col)).cast("int")) == 1, F.lit(float("nan"))).otherwise(value)
+        return body
+    return f"CASE WHEN max(CAST(isnan(`{col}`) AS INT)) = 1 THEN CAST('NaN' AS DOUBLE) ELSE {body} END"
+
 
+# The two fixed-point aggregates below are written as one SQL expression each:
+# a report builds dozens of them, and one parsed expression costs one call
+# where the same expression assembled from Column operators costs about fifty.
 
-def fixed_point_mean(col: Column | str, scale: int = 0, keep_nan: bool = False) -> Column:
-    """Aggregate: mean of values with ``scale`` decimals, from their exact integer sum.
+def fixed_point_mean(col: str, scale: int = 0, keep_nan: bool = False) -> Column:
+    """Aggregate: mean of a column whose values have ``scale`` decimals, from their exact integer sum.
 
     The sum is exact, so the one division at the end gives the same double
     whatever the partitioning or summation order. NULL without values; with
     ``keep_nan`` a NaN among the values gives NaN.
     """
-    t = _scaled_whole(col, scale)
-    n = F.count(t)
-    mean = F.when(n > 0, F.sum(t).cast("double") / (n * F.lit(10**scale)).cast("double"))
-    return _nan_guard(col, mean, keep_nan)
+    t = _scaled_whole_sql(col, scale)
+    body = (f"CASE WHEN count({t}) > 0 THEN CAST(sum({t}) AS DOUBLE) / "
+            f"CAST(count({t}) * {10**scale} AS DOUBLE) END")
+    return F.expr(_nan_guard_sql(col, body, keep_nan))
 
 
-def fixed_point_stddev(col: Column | str, scale: int = 0, keep_nan: bool = False) -> Column:
-    """Aggregate: sample standard deviation of values with ``scale`` decimals, from exact moments.
+def fixed_point_stddev(col: str, scale: int = 0, keep_nan: bool = False) -> Column:
+    """Aggregate: sample standard deviation of a column with ``scale`` decimals, from exact moments.
 
     ``sqrt((n·Σt² − (Σt)²) / (n·(n−1))) / 10^scale`` with ``t`` the values as
     whole numbers: the numerator is exact, so the result does not depend on
     summation order. NULL below two values.
     """
-    t = _scaled_whole(col, scale)
-    n = F.count(t)
-    exact = n.cast("decimal(38,0)") * F.sum(t * t) - F.sum(t) * F.sum(t)
-    var = exact.cast("double") / (n.cast("double") * (n - F.lit(1)).cast("double"))
-    std = F.when(n > 1, F.sqrt(var) / F.lit(float(10**scale)))
-    return _nan_guard(col, std, keep_nan)
+    t = _scaled_whole_sql(col, scale)
+    n = f"count({t})"
+    exact = f"CAST({n} AS DECIMAL(38,0)) * sum({t} * {t}) - sum({t}) * sum({t})"
+    body = (f"CASE WHEN {n} > 1 THEN sqrt(CAST({exact} AS DOUBLE) / "
+            f"(CAST({n} AS DOUBLE) * CAST({n} - 1 AS DOUBLE))) / {float(10**scale)} END")
+    return F.expr(_nan_guard_sql(col, body, keep_nan))
 
 
 def exact_mean_whole(col: Column | str) -> Column:
