@@ -104,6 +104,15 @@ def exact_mean_rounded(col: Column | str, digits: int = 2, scale: int = 1,
     NULLs are skipped; the mean of no values is NULL. With ``keep_nan``, a
     NaN among the values makes the mean NaN; otherwise NaN must not occur.
     """
+    if isinstance(col, str):
+        # One parsed expression instead of about fifty Column calls; same operations.
+        c = f"`{col}`"
+        finite = f"CASE WHEN NOT isnan({c}) THEN {c} END"
+        total = f"CAST(sum(CAST(round({finite} * {10**scale}) AS BIGINT)) AS DECIMAL(38,0))"
+        den = f"CAST(count({finite}) * {10**scale} AS DECIMAL(38,0))"
+        q = f"(({total} * {2 * 10**digits} + {den}) div ({den} * 2))"
+        body = f"CASE WHEN {den} > 0 THEN CAST({q} AS DOUBLE) / {float(10**digits)} END"
+        return F.expr(_nan_guard_sql(col, body, keep_nan))
     c = _col(col)
     finite = F.when(~F.isnan(c), c)
     # A bigint sum of tenths holds 10^17 ratings of 10.0; the rounding widens it.
