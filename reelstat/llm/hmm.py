@@ -90,8 +90,21 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The frequent words and class totals of all counts; bounded by ``HELD_WORDS``."""
-    frequent = counts.orderBy(F.desc("times"), "word").limit(HELD_WORDS).collect()
+    """The frequent words and class totals of all counts.
+
+    Frequent are all words above the least count that at most ``HELD_WORDS``
+    words reach, in steps of about a tenth. So only these words leave the
+    tasks, however many tasks there are.
+    """
+    level = F.floor(F.log2("times") * 8).cast("int")
+    room, least = HELD_WORDS, None
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.level
+    frequent = counts.where(level >= least).collect() if least is not None else []
+    frequent.sort(key=lambda row: (-row.times, bytes(row.word)))
     times = {bytes(row.word): row.times for row in frequent}
     symbol = {word: CLASSES + i for i, word in enumerate(list(times)[:OWN_SYMBOLS])}
     kind = F.pmod(F.crc32(F.expr("right_bytes")), F.lit(CLASSES))
