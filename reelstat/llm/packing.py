@@ -14,11 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import with_text_columns
-from reelstat.llm.bpe import TextEncoder
+from reelstat.llm.bpe import SPLIT_PATTERN, TextEncoder, read_ranks
 from reelstat.session import keep
 
 LENGTH = 1024
@@ -71,22 +72,25 @@ def curve_key(ids: np.ndarray) -> int:
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> TextEncoder:
-    """Encoder of a tokenizer's JSON; kept by the Python worker for its next tasks."""
-    from tokenizers import Tokenizer
+def _encoder(rank_file: bytes) -> TextEncoder:
+    """Encoder of a rank file; kept by the Python worker for its next tasks.
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return TextEncoder(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    Words that are new to the worker go to the compiled encoder, several times
+    faster than a general tokenizer and with the same ids.
+    """
+    ranks = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={}
+    )
+    return TextEncoder(ranks.encode_ordinary)
 
 
 def pack(
-    docs: DataFrame, vocabulary: str, end_id: int = 0, key: str = "doc_id", text: str = "text",
+    docs: DataFrame, rank_file: str, end_id: int = 0, key: str = "doc_id", text: str = "text",
     length: int = LENGTH,
 ) -> DataFrame:
     """All documents as pieces of sequences of at most ``length`` tokens.
 
-    ``vocabulary`` is the file of a byte-level tokenizer, read on the driver.
+    ``rank_file`` holds a byte-level tokenizer's tokens by rank and is read on the driver.
     A document is its text's tokens and then ``end_id``; a null text has only
     that. Columns: ``key``, ``start`` (tokens of the document before the
     piece), ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
@@ -94,11 +98,11 @@ def pack(
     at the end of a task's stretch of the curve is cut at powers of two, so
     these sequences need no padding either. Repeated rows are packed each.
     """
-    with open(vocabulary, encoding="utf-8") as file:
-        words = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(rank_file, "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def start() -> Callable[[bytes], tuple]:
-        encoder = _encoder(words.value)
+        encoder = _encoder(ranks.value)
 
         def place(value: bytes) -> tuple:
             data = encoder.encode(value.decode()) + end_id.to_bytes(4, "little")

@@ -79,7 +79,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json")).select(
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select(
         "doc_id",
         "start",
         (F.octet_length("ids") / 4).cast("bigint").alias("length"),
