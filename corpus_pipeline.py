@@ -41,7 +41,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay similar documents next to each other in sequences of at most 1024 tokens."""
-    return packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
