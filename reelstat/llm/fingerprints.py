@@ -109,7 +109,8 @@ def with_successor(
     rough = df.agg(F.percentile_approx(key, cuts, 10 * ranges)).first()[0] or []
     firsts = (
         df.where(F.col(key).isNotNull())
-        .groupBy(_place(F.col(key), sorted(set(rough))))
+        .select(key, _place(F.col(key), sorted(set(rough))).alias("place"))
+        .groupBy("place")
         .agg(F.min(key).alias("first"))
         .select("first")
     )
