@@ -13,7 +13,7 @@ import sys
 
 from reelstat import jobs
 from reelstat.plans import reports
-
+from reelstat.session import release_all
 
 # Report jobs print or write every named section, not only the section counts.
 REPORTS = {
@@ -51,12 +51,13 @@ def main(argv: list[str] | None = None) -> int:
             report.write(args.out)
         else:
             report.show(args.rows)
-        return 0
-    result = getattr(jobs, args.job)(spark, args.folder)
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(args.rows, truncate=False)
+        result = getattr(jobs, args.job)(spark, args.folder)
+        if args.out:
+            result.write.mode("errorifexists").parquet(args.out)
+        else:
+            result.show(args.rows, truncate=False)
+    release_all()
     return 0
 
 

@@ -8,19 +8,22 @@ only the columns it needs and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat import presets as P
 from reelstat.operators.cleaning import dedup_by_key
-from reelstat.plans import films, reports, traffic
-from reelstat.session import scratch_path
+from reelstat.plans import films, refresh, reports, traffic
+from reelstat.session import checkpoint_root, keep, scratch_path
 from reelstat.sources.csv import LINES_COLUMNS, exported_csv_schema, exported_films
 from reelstat.sources.tables import read_table, schema_report
 from reelstat.streaming.visits import hourly_visit_counts, run_hourly_visits, run_visit_counter, visit_count
 
 FILMS = "film_records"
 EXPORTS = "catalog_exports"
+RECRAWLS = "recrawl_exports"
 HITS = "visit_hits"
 
 # Records of the exported files are ordered by file, then position in the file.
@@ -48,13 +51,19 @@ def _export_films(spark: SparkSession, folder: str, dialect: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def clean_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """The strict film table: one row per film (first copy), year and rating known."""
-    return films.clean_strict(_raw(spark, folder))
+    """The strict film table: one row per film (first copy), year and rating known.
+
+    Computed once and kept, so every analysis of it reads the result.
+    """
+    return keep(films.clean_strict(_raw(spark, folder)), "strict-films").df
 
 
 def clean_impute(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record with genres; missing years filled with the exact lower median year."""
-    return films.clean_impute(_raw(spark, folder), relative_error=0.0)
+    """Every record with genres; missing years filled with the exact lower median year.
+
+    Computed once and kept, so every analysis of it reads the result.
+    """
+    return keep(films.clean_impute(_raw(spark, folder), relative_error=0.0), "imputed-films").df
 
 
 def movie_genres(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,14 +240,25 @@ def lift_unrounded(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def strict_report(spark: SparkSession, folder: str) -> DataFrame:
+def _delivered(report: reports.Report, out: str | None) -> DataFrame:
+    """Write every section under its name in ``out`` and count the written rows.
+
+    ``out`` defaults to a new folder under the session's checkpoint folder.
+    """
+    path = out or scratch_path(report["schema"].sparkSession, "report")
+    counts = report.write(path)
+    report.release()
+    return counts
+
+
+def strict_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Section row counts of the strict job on the raw film table."""
-    return reports.strict_report(_raw(spark, folder)).summary()
+    return _delivered(reports.strict_report(_raw(spark, folder)), out)
 
 
-def imputing_report(spark: SparkSession, folder: str) -> DataFrame:
+def imputing_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Section row counts of the imputing job on the raw film table."""
-    return reports.imputing_report(_raw(spark, folder)).summary()
+    return _delivered(reports.imputing_report(_raw(spark, folder)), out)
 
 
 # ----------------------------------------------------------- CSV exports
@@ -258,16 +278,16 @@ def csv_schema_report(spark: SparkSession, folder: str) -> DataFrame:
     return exported_csv_schema(read_table(spark, folder, EXPORTS))
 
 
-def strict_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+def strict_report_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Section row counts of the strict job on the exported multi-line files."""
     raw = _export_films(spark, folder, "multiline")
-    return reports.strict_report(raw, CSV_ORDER, keep_raw=True).summary()
+    return _delivered(reports.strict_report(raw, CSV_ORDER, keep_raw=True), out)
 
 
-def imputing_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+def imputing_report_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Section row counts of the imputing job on the exported line-per-record files."""
     raw = _export_films(spark, folder, "lines").select(*CSV_ORDER, *LINES_COLUMNS)
-    return reports.imputing_report(raw, CSV_ORDER, keep_raw=True).summary()
+    return _delivered(reports.imputing_report(raw, CSV_ORDER, keep_raw=True), out)
 
 
 def lift_from_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,6 +300,32 @@ def lift_unrounded_csv(spark: SparkSession, folder: str) -> DataFrame:
     return films.lift_unrounded(_export_films(spark, folder, "multiline"), CSV_ORDER)
 
 
+def _sources(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_table(spark, folder, EXPORTS), read_table(spark, folder, RECRAWLS)]
+
+
+def catalog_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How rating and votes of each film differ between the exported files and the catalogue."""
+    return refresh.catalog_drift(_raw(spark, folder), _sources(spark, folder))
+
+
+def catalog_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The catalogue brought up to date with all exported files: one merged record per film.
+
+    Written as ``catalog`` in ``out`` (by default a new folder under the
+    session's checkpoint folder), with the records that name no film beside
+    it as ``without_key``.
+    """
+    path = out or scratch_path(spark, "catalog-refresh")
+    raw = _raw(spark, folder)
+    records = keep(refresh.exported_records(_sources(spark, folder)), "exported-records")
+    refresh.without_key(raw, records.df).write.parquet(f"{path}/without_key")
+    merged = refresh.merged_catalog(raw, records.df)
+    merged.write.parquet(f"{path}/catalog")
+    records.release()
+    return spark.read.schema(merged.schema).parquet(f"{path}/catalog")
+
+
 # ----------------------------------------------------------- visit counter
 
 def visit_counter_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,18 +333,22 @@ def visit_counter_batch(spark: SparkSession, folder: str) -> DataFrame:
     return visit_count(read_table(spark, folder, HITS, ["hit_id", "route", "status"]))
 
 
-def visit_counter_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running visit count of the request log read as a stream, from fresh state.
+def _stream_state(spark: SparkSession, log: str, purpose: str) -> str:
+    """The folder under the session's checkpoint folder that holds a stream's state for this log."""
+    return f"{checkpoint_root(spark)}/reelstat/{purpose}-{sha256(log.encode()).hexdigest()[:16]}"
+
+
+def visit_counter_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Running visit count of the request log read as a stream.
 
-    The checkpoint and the stored total live in a new folder under the
-    session's checkpoint folder.
+    The stream's position and total live in ``state``, by default one folder
+    for each log under the session's checkpoint folder. A later call goes on
+    from there and reads only what has been added to the log.
     """
-    base = scratch_path(spark, "visit-counter")
-    if base is None:
-        raise RuntimeError("visit_counter_stream needs spark.checkpoint.dir for its durable state")
+    log = f"{folder}/{HITS}.parquet"
+    base = state or _stream_state(spark, log, "visit-counter")
     schema = read_table(spark, folder, HITS).schema
-    total = run_visit_counter(spark, folder, f"{base}/checkpoint", f"{base}/total", schema,
-                              pattern=f"{HITS}.parquet")
+    total = run_visit_counter(spark, log, f"{base}/checkpoint", f"{base}/total", schema)
     return total.select(F.col("visit_count").cast("bigint"))
 
 
@@ -324,15 +374,12 @@ def visit_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hourly_visit_counts(read_table(spark, folder, HITS, ["hit_id", "hit_at", "route", "status"]))
 
 
-def visit_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits per hour of service from the log read as a stream with a four-day watermark.
+def visit_hourly_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Visits per hour of service from the log read as a stream; equals :func:`visit_hourly_counts`.
 
-    The log's lines arrive at most three days after service, so every line
-    counts and the result equals :func:`visit_hourly_counts`.
+    ``state``: as for :func:`visit_counter_stream`.
     """
-    base = scratch_path(spark, "hourly-visits")
-    if base is None:
-        raise RuntimeError("visit_hourly_stream needs spark.checkpoint.dir for its durable state")
+    log = f"{folder}/{HITS}.parquet"
+    base = state or _stream_state(spark, log, "hourly-visits")
     schema = read_table(spark, folder, HITS).schema
-    return run_hourly_visits(spark, folder, f"{base}/checkpoint", f"{base}/hours", schema,
-                             pattern=f"{HITS}.parquet")
+    return run_hourly_visits(spark, log, f"{base}/checkpoint", f"{base}/hours", schema)

@@ -33,6 +33,10 @@ def filter_missing(df: DataFrame, column: str, mode: str = "blank") -> DataFrame
     return df.where(is_missing(column, mode))
 
 
+FIXED_WIDTH = ("tinyint", "smallint", "int", "bigint", "float", "double", "boolean", "date", "timestamp",
+               "timestamp_ntz")
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str],
                  order_by: Sequence[str] | str | None = None) -> DataFrame:
     """Keep one whole row per key; NULL keys form one group.
@@ -48,6 +52,11 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str],
         return df.dropDuplicates(keys)
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     rest = [c for c in df.columns if c not in keys]
+    kinds = dict(df.dtypes)
+    if len(order) == 1 and all(kinds[c] in FIXED_WIDTH for c in rest):
+        # Values of fixed width can be replaced in a hash table, so nothing is sorted.
+        firsts = [F.min_by(F.col(c), F.col(order[0])).alias(c) for c in rest]
+        return df.groupBy(*keys).agg(*firsts).select(*df.columns) if rest else df.dropDuplicates(keys)
     first = F.min_by(F.struct(*rest), F.struct(*order)).alias("_first")
     return df.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*df.columns)
 

@@ -58,12 +58,19 @@ class Report:
             out = out.unionByName(c)
         return out
 
-    def write(self, path: str, mode: str = "errorifexists") -> None:
-        """Write every section as Parquet under ``path/<section>``, and the counts under ``path/section_counts``."""
+    def write(self, path: str, mode: str = "errorifexists") -> DataFrame:
+        """Write every section once as Parquet under ``path/<section>``.
+
+        The written rows are counted into ``path/section_counts``, which is returned.
+        """
         base = path.rstrip("/")
+        written = {}
         for name, df in self.sections.items():
             df.write.mode(mode).parquet(f"{base}/{name}")
-        self.summary().write.mode(mode).parquet(f"{base}/section_counts")
+            written[name] = df.sparkSession.read.schema(df.schema).parquet(f"{base}/{name}")
+        counts = Report(written).summary()
+        counts.write.mode(mode).parquet(f"{base}/section_counts")
+        return counts.sparkSession.read.schema(counts.schema).parquet(f"{base}/section_counts")
 
     def show(self, n: int = 20, truncate: bool = False) -> None:
         """Print every section under its name, as the analysis jobs report them."""

@@ -13,11 +13,12 @@ cluster use the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelstat.session import file_system
+
 # Route and status of a counted visit; anything else (other paths, case or
 # trailing-slash variants, failed requests) is not a visit.
 COUNTER_ROUTE = "/api/counter"
@@ -46,10 +47,13 @@ def collapse_copies(lines: DataFrame) -> DataFrame:
     # Defined here so that it is shipped to the Python workers by value: they
     # need not be able to import this package.
     def first_copies(batches):
-        for pdf in batches:
-            yield pdf.drop_duplicates("hit_id")
+        import numpy as np
+
+        for batch in batches:
+            ids = batch.column("hit_id").dictionary_encode(null_encoding="encode").indices
+            yield batch.take(np.unique(ids.to_numpy(), return_index=True)[1])
 
-    return lines.mapInPandas(first_copies, lines.schema)
+    return lines.mapInArrow(first_copies, lines.schema)
 
 
 def running_visit_count(hit_stream: DataFrame, collapse: bool = True) -> DataFrame:
@@ -75,12 +79,15 @@ def _append_total(path: str):
     return write
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def read_visit_total(spark: SparkSession, sink: str) -> DataFrame:
     """One row, ``visit_count``: the latest running total written by the counter stream; 0 before any."""
-    try:
-        totals = spark.read.parquet(sink)
-    except AnalysisException:
-        totals = spark.createDataFrame([], "visit_count bigint, batch bigint")
+    schema = "visit_count bigint, batch bigint"
+    totals = spark.read.schema(schema).parquet(sink) if _exists(spark, sink) else spark.createDataFrame([], schema)
     return totals.agg(F.coalesce(F.max_by("visit_count", "batch"), F.lit(0).cast("bigint"))
                       .alias("visit_count"))
 
@@ -98,9 +105,17 @@ def start_visit_counter(hit_stream: DataFrame, checkpoint: str, sink: str,
     return writer.start()
 
 
-def read_hit_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
+def read_hit_stream(spark: SparkSession, log: str, schema,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream request-log Parquet files from ``folder`` and its subfolders as they appear."""
+    """Stream the request log at ``log``: a folder of Parquet files, with those that appear later, or one file.
+
+    Spark streams folders only, so a single file is read as the one file of
+    that name in its folder.
+    """
+    fs, path = file_system(spark, log)
+    folder, pattern = log, "*.parquet"
+    if fs.getFileStatus(path).isFile():
+        folder, pattern = str(path.getParent()), path.getName()
     reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
@@ -108,15 +123,14 @@ def read_hit_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.
     return reader.parquet(folder)
 
 
-def run_visit_counter(spark: SparkSession, folder: str, checkpoint: str, sink: str,
-                      schema, pattern: str = "*.parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def run_visit_counter(spark: SparkSession, log: str, checkpoint: str, sink: str,
+                      schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available now, then return the stored running total.
 
     Running it again with the same ``checkpoint`` adds only lines that
     arrived since; the total is never reset.
     """
-    stream = read_hit_stream(spark, folder, schema, pattern, max_files_per_trigger)
+    stream = read_hit_stream(spark, log, schema, max_files_per_trigger)
     query = start_visit_counter(stream, checkpoint, sink)
     query.awaitTermination()
     if query.exception() is not None:
@@ -139,60 +153,50 @@ def hourly_visit_counts(hits: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits")).orderBy("hour"))
 
 
-def hourly_visit_stream(hit_stream: DataFrame, lateness: str = "4 days",
-                        window: str = "1 hour") -> DataFrame:
-    """Streaming visits per hour of service, with state bounded by an event-time watermark.
+def hourly_visit_stream(hit_stream: DataFrame) -> DataFrame:
+    """Streaming visits per hour of service.
 
-    A redelivered id is dropped while its first copy is within ``lateness``
-    of the newest service time seen; hourly counts are final once the
-    watermark passes them, and their state is then dropped. Lines later
-    than ``lateness`` would be left out, so choose it above the log's
-    longest delivery delay. Windows follow the session time zone.
+    As in the batch form every request id counts once and no line is too late
+    to count, so the ids seen are kept for the life of the query.
     """
-    timed = collapse_copies(counter_hits_timed(hit_stream)).withColumn(
-        "hit_at", F.col("hit_at").cast("timestamp"))
-    unique = timed.withWatermark("hit_at", lateness).dropDuplicatesWithinWatermark(["hit_id"])
-    return unique.groupBy(F.window("hit_at", window).alias("w")).agg(
-        F.count(F.lit(1)).alias("visits"))
+    unique = collapse_copies(counter_hits_timed(hit_stream)).dropDuplicates(["hit_id"])
+    hour = F.date_trunc("hour", F.col("hit_at")).cast("timestamp_ntz")
+    return unique.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("visits"))
 
 
 def _append_updates(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Update mode: each batch holds the windows it changed, with their new
+        # Update mode: each batch holds the hours it changed, with their new
         # totals; the batch id orders revisions, and a replayed batch repeats them.
-        (batch.select(F.col("w.start").cast("timestamp_ntz").alias("hour"),
-                      F.col("visits").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch"))
+        (batch.select("hour", F.col("visits").cast("bigint"), F.lit(batch_id).cast("bigint").alias("batch"))
          .write.mode("append").parquet(path))
     return write
 
 
 def read_hourly_visits(spark: SparkSession, sink: str) -> DataFrame:
     """The latest total of every hour written by :func:`start_hourly_visits`."""
-    try:
-        revisions = spark.read.parquet(sink)
-    except AnalysisException:
-        # Nothing has been counted yet.
+    if not _exists(spark, sink):  # nothing has been counted yet
         return spark.createDataFrame([], "hour timestamp_ntz, visits bigint")
+    revisions = spark.read.schema("hour timestamp_ntz, visits bigint, batch bigint").parquet(sink)
     return (revisions.groupBy("hour").agg(F.max_by("visits", "batch").alias("visits"))
             .orderBy("hour"))
 
 
 def start_hourly_visits(hit_stream: DataFrame, checkpoint: str, sink: str,
-                        lateness: str = "4 days", available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Start the hourly stream; revised hourly totals are appended to Parquet at ``sink``."""
-    writer = (hourly_visit_stream(hit_stream, lateness).writeStream.outputMode("update")
+    writer = (hourly_visit_stream(hit_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(_append_updates(sink)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def run_hourly_visits(spark: SparkSession, folder: str, checkpoint: str, sink: str, schema,
-                      pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
-                      lateness: str = "4 days") -> DataFrame:
+def run_hourly_visits(spark: SparkSession, log: str, checkpoint: str, sink: str, schema,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available now and return the hourly totals so far."""
-    stream = read_hit_stream(spark, folder, schema, pattern, max_files_per_trigger)
-    query = start_hourly_visits(stream, checkpoint, sink, lateness)
+    stream = read_hit_stream(spark, log, schema, max_files_per_trigger)
+    query = start_hourly_visits(stream, checkpoint, sink)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -60,7 +60,7 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf0001):
 
 
 def test_dedup_aggregates_rather_than_windows(spark, sf0001):
-    text = plan(jobs.clean_strict(spark, sf0001))
+    text = plan(films.clean_strict(read_table(spark, sf0001, jobs.FILMS)))
     assert "Window" not in text and "Aggregate" in text
 
 
@@ -70,3 +70,11 @@ def test_lift_cells_without_distinct_aggregation(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/film_records.parquet")
     general = films.lift_totals(films.clean_strict(raw), unique_films=False)
     assert "count(distinct" in plan(general).lower() or "partial_count(distinct" in plan(general).lower()
+
+
+def test_numeric_deduplication_never_sorts(spark, sf001):
+    from reelstat import jobs
+
+    for job in (jobs.cleaning_audit_strict, jobs.recent_year_trend):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "SortAggregate" not in plan

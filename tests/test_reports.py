@@ -103,3 +103,13 @@ def test_report_writes_every_section(spark, sf0001, scratch_dir):
             assert spark.read.parquet(os.path.join(out, name)).count() == counts[name]
     finally:
         report.release()
+
+
+def test_report_job_delivers_its_sections_by_name(spark, sf001, tmp_path):
+    from reelstat import jobs
+
+    out = str(tmp_path / "strict")
+    counts = {r.section: r.row_count for r in jobs.strict_report(spark, sf001, out).collect()}
+    top = spark.read.parquet(f"{out}/genre_ratings").collect()
+    assert len(top) == counts["genre_ratings"]
+    assert {tuple(r) for r in top} == {tuple(r) for r in jobs.genre_ratings(spark, sf001).collect()}

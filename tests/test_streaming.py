@@ -120,4 +120,56 @@ def test_stream_counts_a_massively_redelivered_id_once(spark, scratch_dir):
                             os.path.join(scratch_dir, "total"), hot.schema, max_files_per_trigger=1)
     assert got.first().visit_count == 31
     stream = spark.readStream.schema(hot.schema).parquet(src)
-    assert "MapInPandas" in running_visit_count(stream)._jdf.queryExecution().toString()
+    assert "MapInArrow" in running_visit_count(stream)._jdf.queryExecution().toString()
+
+
+def _log(spark, n, start=0):
+    """Made-up request lines; the last one is served ten days before the others."""
+    from datetime import datetime, timedelta
+
+    base = datetime(2025, 6, 20, 3, 40)
+    rows = [(i, base + timedelta(minutes=7 * i), "/api/counter", 200) for i in range(start, start + n)]
+    rows.append((start + n, base - timedelta(days=10), "/api/counter", 200))
+    return spark.createDataFrame(rows, "hit_id bigint, hit_at timestamp_ntz, route string, status int")
+
+
+def test_registered_streams_equal_batch_on_folders_and_single_files(spark, scratch_dir):
+    from reelstat import jobs
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name, files in (("many", 4), ("one", 1)):
+            log = os.path.join(scratch_dir, name, "visit_hits.parquet")
+            if files > 1:
+                _log(spark, 40).repartition(files).write.parquet(log)
+            else:
+                os.makedirs(os.path.dirname(log))
+                _log(spark, 40).toPandas().to_parquet(log, coerce_timestamps="us")
+            folder = os.path.dirname(log)
+            for zone_name in ("UTC", "Asia/Kolkata"):
+                spark.conf.set("spark.sql.session.timeZone", zone_name)
+                state = os.path.join(scratch_dir, f"{name}-{zone_name[:3]}")
+                assert jobs.visit_counter_stream(spark, folder, f"{state}-total").first()[0] == 41
+                hours = jobs.visit_hourly_stream(spark, folder, f"{state}-hours").collect()
+                assert hours == jobs.visit_hourly_counts(spark, folder).collect()
+                assert sum(r.visits for r in hours) == 41
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_registered_counter_resumes_from_its_state(spark, scratch_dir):
+    from reelstat import jobs
+
+    log = os.path.join(scratch_dir, "grown", "visit_hits.parquet")
+    _log(spark, 10).coalesce(1).write.parquet(log)
+    assert jobs.visit_counter_stream(spark, os.path.dirname(log)).first()[0] == 11
+    _log(spark, 5, start=100).coalesce(1).write.mode("append").parquet(log)
+    assert jobs.visit_counter_stream(spark, os.path.dirname(log)).first()[0] == 17
+
+
+def test_collapsing_copies_keeps_large_ids_exact(spark):
+    from reelstat.streaming.visits import collapse_copies
+
+    ids = [2**60 + 1, 2**60 + 2, None, 2**60 + 1]
+    lines = spark.createDataFrame([(i,) for i in ids], "hit_id bigint").coalesce(1)
+    assert {r.hit_id for r in collapse_copies(lines).collect()} == set(ids)
