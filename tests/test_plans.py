@@ -15,6 +15,7 @@ import pytest
 from reelstat import jobs
 from reelstat.plans import films
 from reelstat.operators.profiling import missing_profile
+from reelstat.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF", "FlatMapCoGroupsInPandas")
