@@ -369,6 +369,11 @@ def arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.arrival_lag_profile(read_table(spark, folder, HITS, ["hit_at", "received_at"]))
 
 
+def counter_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """When the visit counter failed, when it recovered, and how many visits each outage lost."""
+    return traffic.counter_outages(read_table(spark, folder, HITS, ["hit_id", "hit_at", "route", "status"]))
+
+
 def visit_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Visits per hour of service, in batch."""
     return hourly_visit_counts(read_table(spark, folder, HITS, ["hit_id", "hit_at", "route", "status"]))

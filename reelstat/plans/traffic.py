@@ -73,3 +73,28 @@ def arrival_lag_profile(hits: DataFrame) -> DataFrame:
             .withColumn("from_seconds", bounds[F.col("lag_class")].cast("bigint"))
             .select("lag_class", "from_seconds", "lines", "share", "max_lag_seconds")
             .orderBy("from_seconds"))
+
+
+def counter_outages(hits: DataFrame) -> DataFrame:
+    """One row per unbroken run of failed counter requests, over all instances in order of service.
+
+    ``recovered_at`` is when the next request was served, which succeeded;
+    NULL while none has. A request succeeded if any of its lines did. The
+    failed requests of one outage are those with the same next success. It is
+    looked up within the hour, and beyond it in one row per hour.
+    """
+    requests = (hits.where(F.col("route") == COUNTER_ROUTE).groupBy("hit_id")
+                .agg(F.min("hit_at").alias("hit_at"), F.max(F.col("status") == OK_STATUS).alias("ok"))
+                .withColumn("hour", F.date_trunc("hour", "hit_at"))
+                .withColumn("good", F.when(F.col("ok"), F.struct("hit_at", "hit_id"))))
+    backwards = (Window.partitionBy("hour").orderBy(F.desc("hit_at"), F.desc("hit_id"))
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    later_hours = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = (requests.groupBy("hour").agg(F.min("good").alias("good"))
+             .select("hour", F.min("good").over(later_hours).alias("later")))
+    failed = (requests.withColumn("next", F.min("good").over(backwards)).where(~F.col("ok"))
+              .join(hours, "hour").withColumn("next", F.coalesce("next", "later")))
+    return (failed.groupBy("next")
+            .agg(F.min(F.struct("hit_at", "hit_id")).alias("first"), F.count(F.lit(1)).alias("lost_visits"))
+            .select(F.col("first.hit_id").alias("first_hit_id"), F.col("first.hit_at").alias("started_at"),
+                    F.col("next.hit_at").alias("recovered_at"), "lost_visits"))
