@@ -182,6 +182,11 @@ def top_directors(spark: SparkSession, folder: str) -> DataFrame:
     return films.top_directors(films.movie_directors(_strict(spark, folder, P.VOTES, P.DIRECTORS)))
 
 
+def director_genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which directors rate above or below the genres they work in."""
+    return films.director_genre_ratings(_strict(spark, folder, P.GENRES, P.DIRECTORS))
+
+
 def recent_year_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, mean rating and votes of the latest twenty years from 1980 on."""
     return films.recent_year_trend(_strict(spark, folder, P.VOTES))
@@ -256,6 +261,14 @@ def strict_report(spark: SparkSession, folder: str, out: str | None = None) -> D
     return _delivered(reports.strict_report(_raw(spark, folder)), out)
 
 
+def strict_report_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """All values of all sections of one strict report, to check a run in full; the vote prior is exact.
+
+    The clean table stays kept, as the result reads it.
+    """
+    return reports.strict_report(_raw(spark, folder), exact_prior=True).rows()
+
+
 def imputing_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Section row counts of the imputing job on the raw film table."""
     return _delivered(reports.imputing_report(_raw(spark, folder)), out)
@@ -309,6 +322,12 @@ def catalog_drift(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.catalog_drift(_raw(spark, folder), _sources(spark, folder))
 
 
+def genre_ratings_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre ratings of the exported films beside the catalogue's ratings of the same films."""
+    raw = _raw(spark, folder, P.ORDER_COLUMN, P.KEY, P.YEAR, P.RATING)
+    return refresh.genre_ratings_beside_catalog(raw, _sources(spark, folder))
+
+
 def catalog_refresh(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The catalogue brought up to date with all exported files: one merged record per film.
 

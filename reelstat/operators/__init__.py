@@ -19,21 +19,7 @@ from reelstat.operators.profiling import (
     value_counts,
 )
 from reelstat.operators.quantiles import approx_median, approx_percentile, exact_percentile
-from reelstat.operators.relational import (
-    attach_scalars,
-    count_distinct_by,
-    distinct_rows,
-    exclude_values,
-    filter_rows,
-    group_having,
-    group_stats,
-    join_inner,
-    project,
-    row_count,
-    sort_rows,
-    top_k,
-    top_k_per_group,
-)
+from reelstat.operators.relational import attach_scalars, top_k, top_k_per_group
 from reelstat.operators.scoring import (
     lift_columns,
     marginal_totals,
@@ -44,11 +30,11 @@ from reelstat.operators.scoring import (
 
 __all__ = [
     "approx_median", "approx_percentile", "attach_scalars", "cast_columns", "clean_token_set",
-    "cleaning_audit", "count_distinct_by", "dedup_by_key", "distinct_rows", "drop_missing",
-    "exact_percentile", "exclude_values", "explode_pairs", "explode_raw", "explode_tokens",
-    "fill_constants", "filter_missing", "filter_rows", "group_having", "group_stats",
-    "impute_median", "is_missing", "join_inner", "lift_columns", "marginal_totals",
+    "cleaning_audit", "dedup_by_key", "drop_missing",
+    "exact_percentile", "explode_pairs", "explode_raw", "explode_tokens",
+    "fill_constants", "filter_missing",
+    "impute_median", "is_missing", "lift_columns", "marginal_totals",
     "median_value", "missing_profile", "numeric_stats_wide", "numeric_summary", "pair_cells",
-    "project", "row_count", "sort_rows", "top_k", "top_k_per_group", "value_counts",
+    "top_k", "top_k_per_group", "value_counts",
     "vote_prior", "weighted_scores",
 ]

@@ -1,21 +1,45 @@
 """Approximate and exact percentiles as one-row DataFrames.
 
-The exact percentile is distributed and needs no knowledge of the value
-distribution: no task ever holds more than the distinct values that fall in
-a narrow rank band around the answer.
+The exact percentile counts rows per distinct value and narrows down on the
+wanted rank in bins, so that no task holds more than the bins of one round,
+however the values are distributed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstat.operators.relational import attach_scalars
-
-# Rank accuracy of the approximate percentile that brackets the exact one.
-# The bracket holds about 6·n/EXACT_ACCURACY rows.
-EXACT_ACCURACY = 100_000
+# Logarithms are capped so that infinity has a bin, and shifted so that every double's is positive.
+# The conditions on a bin's values read their counts too: so they stay above the counting, and all
+# steps share it.
+EXACT_PERCENTILE = """
+WITH counts AS (
+  SELECT v, count(*) AS c FROM {values} GROUP BY v
+), magnitudes AS (
+  SELECT min(v) AS lo, max(v) AS hi, sum(c) AS c FROM counts
+  GROUP BY CASE WHEN v = 0 THEN 0 ELSE sign(v) * floor(64 * (1100 + least(log2(abs(double(v))), 1025))) END
+), magnitude AS (
+  SELECT struct(lo, hi, rank) AS at FROM (
+    SELECT *, greatest(ceil(double({p}) * sum(c) OVER ()), 1) - sum(c) OVER (ORDER BY lo) + c AS rank FROM magnitudes
+  ) WHERE rank BETWEEN 1 AND c
+), parts AS (
+  SELECT min(v) AS lo, max(v) AS hi, sum(c) AS c, max(at.rank) AS wanted
+  FROM (SELECT *, (SELECT at FROM magnitude) AS at FROM counts)
+  WHERE CASE WHEN v BETWEEN at.lo AND at.hi THEN c END > 0
+  GROUP BY floor(1048576 * try_divide(double(v) - at.lo, double(at.hi) - at.lo))
+), part AS (
+  SELECT struct(lo, hi, rank) AS at FROM (
+    SELECT *, wanted - sum(c) OVER (ORDER BY lo) + c AS rank FROM parts
+  ) WHERE rank BETWEEN 1 AND c
+), ranked AS (
+  SELECT v, c, at.rank - sum(c) OVER (ORDER BY v) + c AS rank
+  FROM (SELECT *, (SELECT at FROM part) AS at FROM counts)
+  WHERE CASE WHEN v BETWEEN at.lo AND at.hi THEN c END > 0
+)
+SELECT max(v) FROM ranked WHERE rank BETWEEN 1 AND c
+"""
 
 
 def _known_values(df: DataFrame, column: str) -> DataFrame:
@@ -45,35 +69,17 @@ def approx_median(df: DataFrame, column: str, relative_error: float = 0.01,
     return approx_percentile(df, column, 0.5, accuracy, alias)
 
 
-def exact_percentile(df: DataFrame, column: str, p: float = 0.5,
-                     alias: str = "value", accuracy: int = EXACT_ACCURACY) -> DataFrame:
+def exact_percentile(df: DataFrame, column: str, p: float = 0.5, alias: str = "value") -> DataFrame:
     """One row: the smallest value ``v`` with at least ``p·n`` of the values ``<= v``.
 
     That is the value at position ``ceil(p·n)`` in ascending order (the
-    discrete percentile). NULL and NaN are ignored; NULL when there are none.
+    discrete percentile) of a numeric column. NULL and NaN are ignored; NULL
+    when there are none.
 
-    Plan: one aggregate finds ``n`` and two approximate percentiles at
-    ``p ± 3/accuracy``, whose rank guarantee puts the answer between them.
-    Values below the bracket collapse into a single counted group, values
-    inside it are counted per distinct value (partial aggregation absorbs
-    hot values), and a cumulative count over that small set finds the
-    answer. The set has at most about ``6·n/accuracy`` entries whatever the
-    distribution, so no task holds more than a sliver of the data.
+    Plan: the column is read once and its rows are counted per distinct value,
+    with partial aggregation. These values are binned by magnitude, the bin
+    with the wanted rank is divided evenly into a million bins, and a running
+    count over the values of one of these gives the answer.
     """
-    vals = _known_values(df, column)
-    margin = 3.0 / accuracy
-    lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
-    bracket = (vals.agg(F.percentile_approx("v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy)
-                        .alias("b"), F.count(F.lit(1)).alias("n"))
-               .select(F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"),
-                       F.greatest(F.ceil(F.lit(float(p)) * F.col("n")), F.lit(1)).alias("k")))
-    inside = attach_scalars(vals, bracket).where(F.col("v") <= F.col("hi"))
-    # Everything below the bracket becomes one group with a NULL value.
-    counts = (inside.groupBy(F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("w"), "k")
-              .agg(F.count(F.lit(1)).alias("c")))
-    running = F.sum("c").over(Window.orderBy(F.asc_nulls_first("w"))
-                              .rowsBetween(Window.unboundedPreceding, 0))
-    hit = (counts.withColumn("run", running)
-           .where(F.col("w").isNotNull() & (F.col("run") >= F.col("k"))
-                  & (F.col("run") - F.col("c") < F.col("k"))))
-    return hit.agg(F.max("w").alias(alias))
+    values = _known_values(df, column)
+    return df.sparkSession.sql(EXACT_PERCENTILE, values=values, p=float(p)).toDF(alias)

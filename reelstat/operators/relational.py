@@ -1,44 +1,13 @@
-"""Thin relational operators over DataFrames.
-
-They exist so that analyses read as a pipeline of named steps; each one is a
-single DataFrame call that Catalyst optimises as usual.
-"""
+"""Scalars on every row, and the first rows overall or of each group."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, *columns: str | Column, **derived: Column) -> DataFrame:
-    """Select columns and add derived ones (``name=expression`` over the input's columns).
-
-    Without ``columns`` every input column is kept.
-    """
-    if not columns:
-        return df.withColumns(derived) if derived else df
-    return df.select(*columns, *[e.alias(n) for n, e in derived.items()])
-
-
-def filter_rows(df: DataFrame, *conditions: Column | str) -> DataFrame:
-    """Keep rows passing every condition; a NULL condition fails."""
-    for cond in conditions:
-        df = df.where(cond)
-    return df
-
-
-def exclude_values(df: DataFrame, column: str, values: Iterable) -> DataFrame:
-    """Drop rows whose ``column`` is one of ``values``; NULLs are dropped with them."""
-    return df.where(~F.col(column).isin(list(values)))
-
-
-def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join on shared column names."""
-    return left.join(right, on=on, how="inner")
-
-
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Put the columns of a one-row frame (a global aggregate) on every row.
 
@@ -49,34 +18,6 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
-def row_count(df: DataFrame, alias: str = "count") -> DataFrame:
-    """One row holding the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
-def group_stats(df: DataFrame, keys: Sequence[str | Column], **measures: Column) -> DataFrame:
-    """Aggregate ``measures`` (``name=aggregate``) per group of ``keys``."""
-    return df.groupBy(*keys).agg(*[m.alias(n) for n, m in measures.items()])
-
-
-def group_having(df: DataFrame, keys: Sequence[str | Column], min_count: int,
-                 count_alias: str = "movie_count", **measures: Column) -> DataFrame:
-    """Like :func:`group_stats` plus a row count, keeping groups with ``min_count`` rows or more."""
-    stats = group_stats(df, keys, **{count_alias: F.count(F.lit(1))}, **measures)
-    return stats.where(F.col(count_alias) >= min_count)
-
-
-def count_distinct_by(df: DataFrame, keys: Sequence[str], column: str,
-                      alias: str = "cnt") -> DataFrame:
-    """Exact number of distinct non-NULL ``column`` values per group."""
-    return df.groupBy(*keys).agg(F.count_distinct(column).alias(alias))
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``columns``."""
-    return df.select(*columns).distinct()
-
-
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
                     k: int = 3, alias: str = "rn") -> DataFrame:
     """Number rows 1, 2, ... within each group and keep the first ``k``.
@@ -89,11 +30,6 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return df.withColumn(alias, F.row_number().over(w)).where(F.col(alias) <= k)
 
 
-def sort_rows(df: DataFrame, *order_by: Column | str) -> DataFrame:
-    """Sort on several keys in any directions."""
-    return df.orderBy(*order_by)
-
-
 def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
     """Global first ``k`` rows in the given order (a single top-k, no full sort)."""
     return df.orderBy(*order_by).limit(k)

@@ -40,7 +40,7 @@ from reelstat.operators.quantiles import approx_median, approx_percentile, exact
 from reelstat.operators.relational import top_k, top_k_per_group
 from reelstat.operators.scoring import lift_columns, marginal_totals, pair_cells, weighted_scores
 from reelstat.sources.csv import FILE_ORDER, read_film_csv
-from reelstat.sources.tables import register_views
+from reelstat.sources.tables import register_views, run_sql
 
 OrderBy = str | Sequence[str] | None
 
@@ -124,6 +124,37 @@ def register_film_views(movies: DataFrame) -> None:
                    movie_directors=movie_directors(movies))
 
 
+# Means come from the exact sum of tenths, so halves round up.
+DIRECTOR_GENRE_RATINGS = """
+WITH in_genre AS (
+  SELECT DISTINCT movie_id, genre, CAST(round(10 * rating_score) AS BIGINT) AS tenths
+  FROM movie_genres WHERE movie_id IS NOT NULL
+), genre_means AS (
+  SELECT genre, ((20 * sum(tenths) + count(*)) div (2 * count(*))) AS hundredths FROM in_genre GROUP BY genre
+), directed AS (
+  SELECT DISTINCT movie_id, director FROM movie_directors WHERE movie_id IS NOT NULL
+), pairs AS (
+  SELECT director, genre, count(*) AS film_count, ((20 * sum(tenths) + count(*)) div (2 * count(*))) AS hundredths
+  FROM directed JOIN in_genre USING (movie_id)
+  GROUP BY director, genre HAVING count(*) >= {min_count}
+)
+SELECT director, genre, film_count, p.hundredths / 100D AS avg_rating, g.hundredths / 100D AS genre_avg_rating,
+       (p.hundredths - g.hundredths) / 100D AS rating_gap
+FROM pairs p JOIN genre_means g USING (genre)
+"""
+
+
+def director_genre_ratings(movies: DataFrame, min_count: int = P.DIRECTOR_MIN_COUNT) -> DataFrame:
+    """Mean rating of each director's films per genre, beside that of all films of the genre.
+
+    One row per director and genre with at least ``min_count`` films in
+    common. Asked in SQL of the views that :func:`register_film_views` makes
+    of ``movies``; a film counts once however often it repeats a name.
+    """
+    register_film_views(movies)
+    return run_sql(movies.sparkSession, DIRECTOR_GENRE_RATINGS.format(min_count=int(min_count)))
+
+
 def cleaning_audit_strict(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN) -> DataFrame:
     """Record count before and after strict cleaning."""
     return cleaning_audit(raw, clean_strict(raw, order_by, columns=[P.KEY]))

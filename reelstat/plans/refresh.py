@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat import presets as P
+from reelstat.functions.scalar import exact_mean_rounded, exact_mean_whole
 from reelstat.operators.cleaning import dedup_by_key
+from reelstat.operators.multivalue import explode_tokens
+from reelstat.plans.films import clean_strict
 from reelstat.sources.csv import exported_films
 
 VALUES = [c for c in P.FILM_COLUMNS if c != P.KEY]
@@ -34,10 +37,14 @@ def exported_records(sources: Sequence[DataFrame]) -> DataFrame:
 
 
 def newest_by_film(records: DataFrame, columns: Sequence[str] = VALUES) -> DataFrame:
-    """One exported record per film, the newest; records without a film key are left out."""
+    """One exported record per film, the newest; those without a film key count as one film."""
     place = F.struct("exported_at", -F.col("source_no"), -F.col("file_id"), -F.col("record_no"))
     newest = F.max_by(F.struct(*columns), place).alias("r")
-    return records.where(F.col(P.KEY).isNotNull()).groupBy(P.KEY).agg(newest).select(P.KEY, "r.*")
+    return records.groupBy(P.KEY).agg(newest).select(P.KEY, "r.*")
+
+
+def _keyed(records: DataFrame) -> DataFrame:
+    return records.where(F.col(P.KEY).isNotNull())
 
 
 def _first_by_film(films: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,7 +59,7 @@ def _known(column: Column) -> Column:
 
 def catalog_drift(films: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
     """Per film found on both sides: rating and votes there, and how far the export moved."""
-    changed = newest_by_film(exported_records(sources), [P.RATING, P.VOTES]).select(
+    changed = newest_by_film(_keyed(exported_records(sources)), [P.RATING, P.VOTES]).select(
         P.KEY, _known(F.col(P.RATING)).alias("export_rating"), F.col(P.VOTES).alias("export_votes"))
     ours = _first_by_film(films, [P.TITLE, P.RATING, P.VOTES]).select(
         P.KEY, P.TITLE, _known(F.col(P.RATING)).alias("catalog_rating"), F.col(P.VOTES).alias("catalog_votes"))
@@ -62,12 +69,37 @@ def catalog_drift(films: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
         "catalog_votes", "export_votes", (F.col("export_votes") - F.col("catalog_votes")).alias("vote_change"))
 
 
+def genre_ratings_beside_catalog(films: DataFrame, sources: Sequence[DataFrame],
+                                 min_count: int = P.GENRE_MIN_COUNT) -> DataFrame:
+    """Genre ratings of the exported films, and both sides' ratings of the films that the catalogue has too.
+
+    Both sides are cleaned strictly. One row per genre with at least
+    ``min_count`` exported film rows. ``shared_count`` of these are films of
+    the catalogue, with the mean exported rating ``shared_avg_rating`` and the
+    mean catalogue rating ``catalog_avg_rating``.
+    """
+    newest = newest_by_film(exported_records(sources), [P.YEAR, P.RATING, P.VOTES, P.GENRES])
+    exported = clean_strict(newest, None, [P.KEY, P.VOTES, P.GENRES])
+    ours = clean_strict(films, P.ORDER_COLUMN, [P.KEY]).select(P.KEY, F.col(P.RATING).alias("_catalog"))
+    genres = explode_tokens(exported.join(ours, P.KEY, "left"), P.GENRES, "genre", P.LIST_SEP, P.GENRE_EXCLUDED,
+                            [P.RATING, P.VOTES, "_catalog"])
+    shared = F.when(F.col("_catalog").isNotNull(), F.col(P.RATING))
+    return (genres.withColumn("_shared", shared).groupBy("genre")
+            .agg(F.count(F.lit(1)).alias("movie_count"),
+                 exact_mean_rounded(P.RATING, 2, P.RATING_SCALE).alias("avg_rating"),
+                 exact_mean_whole(P.VOTES).alias("avg_rating_count"),
+                 F.count("_catalog").alias("shared_count"),
+                 exact_mean_rounded("_shared", 2, P.RATING_SCALE).alias("shared_avg_rating"),
+                 exact_mean_rounded("_catalog", 2, P.RATING_SCALE).alias("catalog_avg_rating"))
+            .where(F.col("movie_count") >= min_count))
+
+
 def merged_catalog(films: DataFrame, records: DataFrame) -> DataFrame:
     """Every film of either side once: exported values, and the catalogue's where these are missing."""
     numbers = (P.YEAR, P.RATING)
     sides = [df.select(F.col(P.KEY), F.struct(*(
         (_known(F.col(c)) if c in numbers else F.col(c)).alias(c) for c in VALUES)).alias(side))
-        for df, side in ((_first_by_film(films, VALUES), "ours"), (newest_by_film(records), "theirs"))]
+        for df, side in ((_first_by_film(films, VALUES), "ours"), (newest_by_film(_keyed(records)), "theirs"))]
     source = (F.when(F.col("theirs").isNull(), "catalog").when(F.col("ours").isNull(), "export")
               .otherwise("both").alias("source"))
     merged = [F.coalesce(f"theirs.{c}", f"ours.{c}").alias(c) for c in VALUES]

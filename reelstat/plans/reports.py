@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstat import presets as P
 from reelstat.plans import films
@@ -38,6 +39,14 @@ IMPUTING_SECTIONS = [
 ]
 
 
+def _cell(field: T.StructField) -> Column:
+    """A column's name and value, as text or as a number."""
+    value, number = F.col(f"`{field.name}`"), isinstance(field.dataType, T.NumericType)
+    return F.struct(F.lit(field.name).alias("field"),
+                    (F.lit(None) if number else value).cast("string").alias("text_value"),
+                    (value if number else F.lit(None)).cast("double").alias("number_value"))
+
+
 @dataclass
 class Report:
     """Named result tables of one job run, plus the tables kept for them."""
@@ -58,6 +67,23 @@ class Report:
             out = out.unionByName(c)
         return out
 
+    def rows(self) -> DataFrame:
+        """Every value of every section: ``section``, ``row_no``, ``field``, ``text_value``, ``number_value``.
+
+        Rows are numbered from 1 in the section's order. Numbers stand in
+        ``number_value``, text and truth values in ``text_value``. Sections are
+        short result tables, so each is numbered in one task.
+        """
+        out = None
+        for name, df in self.sections.items():
+            # The position follows the section's order, within and across partitions.
+            placed = df.withColumn("_at", F.monotonically_increasing_id())
+            numbered = placed.withColumn("row_no", F.row_number().over(Window.orderBy("_at")).cast("bigint"))
+            cells = F.array(*(_cell(f) for f in df.schema.fields))
+            long = numbered.select(F.lit(name).alias("section"), "row_no", F.inline(cells))
+            out = long if out is None else out.unionByName(long)
+        return out
+
     def write(self, path: str, mode: str = "errorifexists") -> DataFrame:
         """Write every section once as Parquet under ``path/<section>``.
 
@@ -97,13 +123,14 @@ def _source(raw: DataFrame, keep_raw: bool) -> tuple[DataFrame, list[Kept]]:
 
 
 def strict_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
-                  keep_raw: bool = False) -> Report:
+                  keep_raw: bool = False, exact_prior: bool = False) -> Report:
     """The strict job: profile the raw records, clean strictly once, run six analyses.
 
     ``raw`` may carry ordering columns that are not film columns (such as a
     file id and record number); they decide which copy of a film is first
     and are left out of the profile. ``keep_raw`` keeps the raw records
     once too, for inputs that are costly to produce (parsed CSV text).
+    ``exact_prior``: weight ratings by the exact vote percentile.
     """
     order = _order(order_by)
     raw, held = _source(raw, keep_raw)
@@ -125,7 +152,7 @@ def strict_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
         "top_directors": films.top_directors(directors),
         "recent_year_trend": films.recent_year_trend(movies),
         "decade_top_genres": films.decade_top_genres(genres),
-        "weighted_rating": films.weighted_rating(movies),
+        "weighted_rating": films.weighted_rating(movies, exact=exact_prior),
         "country_genre_lift": films.country_genre_lift(movies),
     }
     return Report(sections, [*held, clean])

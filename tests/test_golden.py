@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelstat.plans import films
+from reelstat.plans import films, traffic
 from reelstat.operators.profiling import missing_profile
 
 SCHEMA = ("src_order bigint, movie_id bigint, title string, year double, rating_score double, "
@@ -166,3 +166,47 @@ def test_sql_over_registered_views(spark, strict):
     assert [tuple(r) for r in got] == [("Drama", 3), ("Comedy", 1), ("Crime", 1)]
     assert run_sql(spark, "SELECT COUNT(*) FROM movies").first()[0] == 5
     assert run_sql(spark, "SELECT COUNT(*) FROM movie_directors").first()[0] == 5
+
+
+def test_director_ratings_beside_their_genres(strict):
+    got = sorted(rows(films.director_genre_ratings(strict, min_count=1)))
+    assert got == [("Ann", "Crime", 1, 9.0, 9.0, 0.0), ("Ann", "Drama", 2, 8.5, 8.5, 0.0),
+                   ("Bo", "Comedy", 1, 6.0, 6.0, 0.0), ("Bo", "Drama", 1, 8.0, 8.5, -0.5)]
+
+
+def test_string_counts_break_ties_by_value(strict):
+    assert rows(films.genre_string_counts(strict)) == [
+        ("????", 1), ("Comedy/", 1), ("Drama / Drama", 1), ("Drama/Crime", 1), ("未知类型", 1)]
+    assert rows(films.country_string_counts(strict)) == [("US", 2), ("FR", 1), ("US/FR", 1), ("未知国家", 1)]
+
+
+def test_numeric_summary_skips_missing_values(strict):
+    got = {r[0]: tuple(r)[1:] for r in films.strict_numeric_summary(strict).collect()}
+    assert got["mean"] == (1994.8, 7.0, 200.0, 25.0)
+    assert got["stddev"] == pytest.approx((138.2**0.5, 2.5**0.5, 25000**0.5, (500 / 3)**0.5))
+    assert (got["min"], got["max"]) == ((1975.0, 5.0, 0.0, 10.0), (2005.0, 9.0, 400.0, 40.0))
+
+
+def test_wide_statistics_of_imputed_records(imputed):
+    got = films.imputed_stats(imputed).first()
+    assert got.asDict() == pytest.approx({
+        "rating_score_mean": 35 / 6, "year_mean": 13971 / 7, "rating_score_std": (233 / 30)**0.5,
+        "year_std": (4402 / 42)**0.5, "rating_score_min": 1.0, "year_min": 1975, "rating_score_max": 9.0,
+        "year_max": 2005})
+
+
+def test_daily_visits_and_arrival_lags(spark):
+    # Request lines made up for this test: 2 is delivered twice, 3 arrives the next day, 4 failed.
+    lines = [(1, "2025-06-01 10:00:00", "2025-06-01 10:00:00.5", "/api/counter", 200),
+             (2, "2025-06-01 23:59:59", "2025-06-02 00:00:00", "/api/counter", 200),
+             (2, "2025-06-01 23:59:59", "2025-06-02 09:00:00", "/api/counter", 200),
+             (3, "2025-06-02 08:00:00", "2025-06-03 08:00:00", "/api/counter", 200),
+             (4, "2025-06-02 08:00:00", "2025-06-02 08:00:00", "/api/counter", 500),
+             (5, "2025-06-02 08:00:00", "2025-06-02 08:00:00", "/api/counter/", 200)]
+    hits = spark.createDataFrame(lines, "hit_id bigint, hit_at string, received_at string, route string, status int")
+    hits = hits.withColumns({c: hits[c].cast("timestamp_ntz") for c in ("hit_at", "received_at")})
+    assert [(str(r.day), r.visits, r.running_visits) for r in traffic.visit_daily_counts(hits).collect()] == [
+        ("2025-06-01", 2, 2), ("2025-06-02", 1, 3)]
+    lags = traffic.arrival_lag_profile(hits).collect()
+    assert sum(r.lines for r in lags) == 6 and lags[-1].max_lag_seconds == 86400.0
+    assert (lags[0].lines, lags[0].share, lags[0].max_lag_seconds) == (3, 0.5, 0.5)

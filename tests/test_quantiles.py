@@ -39,16 +39,39 @@ def test_exact_percentile_random_doubles_with_nan(spark):
     values = [round(rng.gauss(0, 100), 1) for _ in range(3000)] + [float("nan")] * 5 + [None] * 5
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
     for p in (0.5, 0.75, 0.9):
-        assert exact_percentile(df, "v", p, accuracy=200).first()[0] == brute(values, p)
+        assert exact_percentile(df, "v", p).first()[0] == brute(values, p)
 
 
-@pytest.mark.parametrize("accuracy", [20, 1000])
-def test_exact_percentile_heavy_tail_and_ties(spark, accuracy):
+def test_exact_percentile_heavy_tail_and_ties(spark):
     rng = random.Random(5)
     values = [int(rng.paretovariate(0.8)) for _ in range(5000)] + [10**12] + [7] * 2000
     df = spark.createDataFrame([(v,) for v in values], "v long").repartition(7)
     for p in (0.5, 0.75, 0.99, 0.001):
-        assert exact_percentile(df, "v", p, accuracy=accuracy).first()[0] == brute(values, p)
+        assert exact_percentile(df, "v", p).first()[0] == brute(values, p)
+
+
+def test_exact_percentile_of_extreme_doubles(spark):
+    close = [1.0 + i * 2.0**-52 for i in range(200)]
+    values = [*close, -0.0, 0.0, 5e-324, -5e-324, 1.7e308, -1.7e308, math.inf, -math.inf]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(3)
+    for p in (0.0, 0.01, 0.02, 0.3, 0.5, 0.97, 0.99, 1.0):
+        assert exact_percentile(df, "v", p).first()[0] == brute(values, p)
+
+
+def test_exact_percentile_of_huge_whole_numbers(spark):
+    values = [2**62 + i for i in range(100)] + [-(2**62) - i for i in range(50)]
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(3)
+    for p in (0.1, 0.5, 0.9):
+        assert exact_percentile(df, "v", p).first()[0] == brute(values, p)
+
+
+def test_exact_percentile_reads_its_column_once(spark, sf001):
+    films = spark.read.parquet(f"{sf001}/film_records.parquet")
+    found = exact_percentile(films, "rating_count", 0.75)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert "approx" not in plan and "ReusedExchange" in final
 
 
 def test_exact_percentile_of_nothing_is_null(spark):

@@ -47,3 +47,10 @@ def test_merged_catalog_prefers_exported_values(spark):
     assert merged[4].year is None
     lost = refresh.without_key(films, records).collect()
     assert sorted((r.source, r[P.TITLE]) for r in lost) == [("catalog", "Lost"), ("export", "Lost")]
+
+
+def test_genre_ratings_beside_the_catalog(spark):
+    films, sources = _inputs(spark)
+    got = sorted(tuple(r) for r in refresh.genre_ratings_beside_catalog(films, sources, min_count=1).collect())
+    # Film 1 counts with its newest record, film 2 lacks a year there, film 3 is not in the catalogue.
+    assert got == [("a", 2, 6.75, 11.0, 1, 7.5, 7.0)]

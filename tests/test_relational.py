@@ -1,23 +1,10 @@
-"""The thin relational operators and table helpers, on a small built table."""
+"""Top-k operators and table helpers, on a small built table."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from reelstat.operators.relational import (
-    count_distinct_by,
-    distinct_rows,
-    exclude_values,
-    filter_rows,
-    group_having,
-    group_stats,
-    join_inner,
-    project,
-    row_count,
-    sort_rows,
-    top_k,
-    top_k_per_group,
-)
+from reelstat.operators.relational import top_k, top_k_per_group
 from reelstat.sources.tables import from_rows, literal_frame, preview, register_views, run_sql
 
 ROWS = [("a", 1, 10.0), ("a", 2, None), ("b", 1, 5.0), ("b", 1, 7.0), (None, 3, 1.0), ("c", None, 2.0)]
@@ -28,32 +15,8 @@ def frame(spark):
     return from_rows(spark, ROWS, "g string, k long, x double")
 
 
-def test_project_and_filters(spark):
+def test_top_k(spark):
     df = frame(spark)
-    got = project(df, "g", doubled=F.col("x") * 2).where("g = 'b'").collect()
-    assert sorted(r.doubled for r in got) == [10.0, 14.0]
-    assert filter_rows(df, F.col("k") >= 1, "x > 2").count() == 3
-    assert exclude_values(df, "g", ["a"]).count() == 3
-
-
-def test_grouping(spark):
-    df = frame(spark)
-    stats = {r.g: (r.n, r.s) for r in group_stats(df, ["g"], n=F.count(F.lit(1)), s=F.sum("x")).collect()}
-    assert stats == {"a": (2, 10.0), "b": (2, 12.0), None: (1, 1.0), "c": (1, 2.0)}
-    kept = {r.g for r in group_having(df, ["g"], 2, s=F.avg("x")).collect()}
-    assert kept == {"a", "b"}
-    distinct = {r.g: r.cnt for r in count_distinct_by(df, ["g"], "k").collect()}
-    assert distinct == {"a": 2, "b": 1, None: 1, "c": 0}
-    assert distinct_rows(df, ["g", "k"]).count() == 5
-    assert row_count(df).first()[0] == 6
-
-
-def test_joins_sorts_and_top_k(spark):
-    df = frame(spark)
-    names = from_rows(spark, [("a", "alpha"), ("b", "beta")], ["g", "name"])
-    assert sorted(r.name for r in join_inner(df, names, "g").collect()) == ["alpha", "alpha", "beta", "beta"]
-    ordered = [r.x for r in sort_rows(df, F.desc_nulls_last("x")).collect()]
-    assert ordered == [10.0, 7.0, 5.0, 2.0, 1.0, None]
     assert [r.x for r in top_k(df, [F.desc_nulls_last("x")], 2).collect()] == [10.0, 7.0]
     best = top_k_per_group(df.where("x is not null"), ["g"], [F.desc("x")], 1).collect()
     assert sorted((r.g or "", r.x, r.rn) for r in best) == [("", 1.0, 1), ("a", 10.0, 1), ("b", 7.0, 1), ("c", 2.0, 1)]

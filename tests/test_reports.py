@@ -113,3 +113,17 @@ def test_report_job_delivers_its_sections_by_name(spark, sf001, tmp_path):
     top = spark.read.parquet(f"{out}/genre_ratings").collect()
     assert len(top) == counts["genre_ratings"]
     assert {tuple(r) for r in top} == {tuple(r) for r in jobs.genre_ratings(spark, sf001).collect()}
+
+
+def test_all_sections_in_one_table_hold_every_value(spark, sf001):
+    from reelstat import jobs
+
+    cells = jobs.strict_report_sections(spark, sf001).collect()
+    assert len({(c.section, c.row_no, c.field) for c in cells}) == len(cells)
+    for name, job in (("decade_top_genres", jobs.decade_top_genres), ("weighted_rating", jobs.weighted_rating_exact),
+                      ("schema", jobs.table_schema_report), ("missing", jobs.missing_profile_blank)):
+        found = {(c.row_no, c.field): c.text_value if c.number_value is None else c.number_value
+                 for c in cells if c.section == name}
+        want = {(i, k): str(v).lower() if isinstance(v, bool) else v
+                for i, row in enumerate(job(spark, sf001).collect(), 1) for k, v in row.asDict().items()}
+        assert found == want
