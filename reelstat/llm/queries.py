@@ -39,7 +39,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every text and its edited form, and their likeness."""
+    """Fingerprints of every text and its edited form, their likeness, and the text's distinct shingles."""
     found = fingerprints.edited_fingerprints(_documents(spark, folder).select("doc_id", "text"))
 
     def written(sketch: str) -> Column:
@@ -53,6 +53,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         written("edited_sketch").alias("edited_fingerprint"),
         fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        fingerprints.containment(F.col("sketch"), F.col("edited_sketch")).alias("inside_edited"),
+        fingerprints.distinct_shingles(F.col("sketch")).alias("n_shingles"),
     )
 
 

@@ -177,3 +177,19 @@ def near_duplicate_groups(
     groups = rooted.groupBy("root").agg(F.min("first").alias("group"))
     named = rooted.join(groups, "root").select("bits", "group")
     return prints.join(named, "bits").select(key, "bits", "group")
+
+
+def one_of_each_group(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest key.
+
+    Rows with equal keys but different texts are judged each by its own text,
+    and rows equal in both leave one. A row without a key stays unless its
+    group has one with a key.
+    """
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("digest"))
+    named = docs.withColumn("__row", row)
+    groups = near_duplicate_groups(named, "__row", text, shingle, radius)
+    stays = groups.where(F.col("__row") == F.col("group")).select("__row")
+    return named.join(stays, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
