@@ -7,6 +7,9 @@ with. The last stage returns the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +17,45 @@ from reelstat.llm import chunks, credentials, packing, quality, queries, simhash
 from reelstat.session import keep
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+OWN_COLUMNS = ("doc_id", "text", "n_chars")
+
+
+def passing_columns(stage: Stage) -> Stage:
+    """The stage with all other columns passed unchanged, whatever they are called.
+
+    They bear neutral names while the stage works, so none can clash with a
+    column that an operator adds.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [c if c in OWN_COLUMNS else f"passed_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).toDF(*docs.columns)
+
+    return run_stage
+
+
+@passing_columns
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or mostly boilerplate."""
     field = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality.with_verdict(docs, field).where("kept").select(docs.columns)
 
 
+@passing_columns
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs, shingle=3, radius=2)
-    stays = groups.where(F.col("doc_id") == F.col("group")).select("doc_id")
-    return docs.join(stays, "doc_id", "left_semi")
+    return simhash.one_of_each_group(docs, shingle=3, radius=2).select(docs.columns)
 
 
+@passing_columns
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds too."""
     return _measured(chunks.remove_repeats(docs), docs.columns)
 
 
+@passing_columns
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a placeholder."""
     found = credentials.with_secrets(docs)
