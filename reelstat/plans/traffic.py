@@ -81,19 +81,27 @@ def counter_outages(hits: DataFrame) -> DataFrame:
     ``recovered_at`` is when the next request was served, which succeeded;
     NULL while none has. A request succeeded if any of its lines did. The
     failed requests of one outage are those with the same next success. It is
-    looked up within the hour, and beyond it in one row per hour.
+    looked up within the second, then among the seconds of the hour, then among
+    the hours, so no task sorts more requests than one second has. Both are cut from
+    the time's text, which no time zone shifts.
     """
     requests = (hits.where(F.col("route") == COUNTER_ROUTE).groupBy("hit_id")
                 .agg(F.min("hit_at").alias("hit_at"), F.max(F.col("status") == OK_STATUS).alias("ok"))
-                .withColumn("hour", F.date_trunc("hour", "hit_at"))
+                .withColumn("second", F.substring(F.col("hit_at").cast("string"), 1, 19))
                 .withColumn("good", F.when(F.col("ok"), F.struct("hit_at", "hit_id"))))
-    backwards = (Window.partitionBy("hour").orderBy(F.desc("hit_at"), F.desc("hit_id"))
+    backwards = (Window.partitionBy("second").orderBy(F.desc("hit_at"), F.desc("hit_id"))
                  .rowsBetween(Window.unboundedPreceding, 0))
+    later_seconds = (Window.partitionBy("hour").orderBy(F.desc("second"))
+                     .rowsBetween(Window.unboundedPreceding, -1))
     later_hours = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    hours = (requests.groupBy("hour").agg(F.min("good").alias("good"))
-             .select("hour", F.min("good").over(later_hours).alias("later")))
+    seconds = (requests.groupBy("second").agg(F.min("good").alias("good"))
+               .withColumn("hour", F.substring("second", 1, 13)))
+    hours = (seconds.groupBy("hour").agg(F.min("good").alias("good"))
+             .select("hour", F.min("good").over(later_hours).alias("next_hours")))
+    later = (seconds.withColumn("in_hour", F.min("good").over(later_seconds)).join(hours, "hour")
+             .select("second", F.coalesce("in_hour", "next_hours").alias("later")))
     failed = (requests.withColumn("next", F.min("good").over(backwards)).where(~F.col("ok"))
-              .join(hours, "hour").withColumn("next", F.coalesce("next", "later")))
+              .join(later, "second").withColumn("next", F.coalesce("next", "later")))
     return (failed.groupBy("next")
             .agg(F.min(F.struct("hit_at", "hit_id")).alias("first"), F.count(F.lit(1)).alias("lost_visits"))
             .select(F.col("first.hit_id").alias("first_hit_id"), F.col("first.hit_at").alias("started_at"),

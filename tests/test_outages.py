@@ -14,7 +14,8 @@ def test_outages_equal_a_walk_in_order_of_service(spark):
     rows = []
     for i in range(300):
         failing = 60 <= i < 90 or i > 296 or draw.random() < 0.15  # one long outage, and one still open
-        at = start + timedelta(minutes=10 * (i // 2))  # two requests share a time
+        # bursts of 20 within seconds, in which two requests share a time
+        at = start + timedelta(minutes=25 * (i // 20), seconds=i % 20 // 6, milliseconds=300 * (i % 6 // 2))
         rows.append((i, at, "/api/counter", 500 if failing else 200))
         if draw.random() < 0.1:
             rows.append(rows[-1])
