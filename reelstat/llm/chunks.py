@@ -3,9 +3,10 @@
 A gear hash rolls over a text's bytes. A chunk starts at a word whose hash is
 the smallest among the words around it, so chunk borders depend only on nearby
 text: inserting words moves the chunks behind them but does not change them.
-Chunks with equal digests are the same text. Where several of them in a row
-have occurred before, the passage is a copy: the text with the smallest key
-keeps it, and all others lose it.
+Common phrases fill whole chunks in many texts, so single chunks prove nothing.
+Chunks are compared in runs that follow each other in one text and hold enough
+words together. A run with the same digest elsewhere is a copied passage: the
+text with the smallest key keeps it, and all others lose it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from reelstat.session import keep
 
 #: A chunk starts at the smallest hash among this many words on either side.
 REACH = 3
-#: A repeated passage is removed if its matching chunks hold this many words.
+#: A repeated passage is removed if its chunks, in a row in both places, hold this many words.
 MIN_WORDS = 16
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
 
@@ -61,39 +62,64 @@ def chunk_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         smallest[:-shift] &= before[:-shift] <= before[shift:]
     smallest[0] = True
     first = np.flatnonzero(smallest)
-    return words[first], np.diff(np.append(first, len(words)))
+    count = np.diff(np.append(first, len(words)))
+    count[0] -= blank[0]
+    return words[first], count
 
 
-def chunks(text: bytes) -> tuple[list[int], list[int], list[int]]:
-    """Edges (one more than chunks), word counts and signed 64-bit digests of a text's chunks."""
+def chunk_runs(text: bytes, min_words: int) -> tuple[list[int], list[int], list[tuple[int, int, int]]]:
+    """Edges (one more than chunks) and word counts of a text's chunks, and their runs.
+
+    A run is first chunk, end and signed 64-bit digest. Runs are the shortest
+    with ``min_words`` words from each chunk on and up to each chunk: together
+    they cover every longer stretch of chunks to its ends.
+    """
     starts, words = chunk_starts(text)
     edges = [*starts.tolist(), len(text)]
     digest = xxhash.xxh3_64_intdigest
-    digests = [digest(text[a:b].strip()) for a, b in zip(edges, edges[1:])]
-    signed = np.array(digests, np.uint64).view(np.int64).tolist()
-    return edges, words.tolist(), signed
+    each = np.array([digest(text[a:b].strip()) for a, b in zip(edges, edges[1:])], np.uint64).tobytes()
+    before = np.append(0, np.cumsum(words))
+    size = len(before)
+    ends = np.searchsorted(before, before[:-1] + min_words)
+    firsts = np.searchsorted(before, before[1:] - min_words, "right") - 1
+    onward = (np.arange(size - 1) * size + ends)[ends < size]
+    back = (firsts * size + np.arange(1, size))[firsts >= 0]
+    pairs = [divmod(pair, size) for pair in np.unique(np.append(onward, back)).tolist()]
+    digests = np.array([digest(each[8 * i : 8 * j]) for i, j in pairs], np.uint64).view(np.int64)
+    return edges, words.tolist(), [(i, j, d) for (i, j), d in zip(pairs, digests.tolist())]
 
 
 def cut_repeats(text: bytes, seen: dict[int, int], key: int | None, min_words: int) -> tuple:
     """The text without repeated passages, and these passages.
 
-    ``seen`` maps digests to the key of the text that keeps them. A passage
-    that the text itself repeats stays at its first place.
+    ``seen`` maps digests of runs to the key of the text that keeps them. A
+    passage that the text itself repeats stays at its first place. Passages
+    that come from different texts are listed one by one.
     """
-    edges, words, digests = chunks(text)
-    own: set[int] = set()
-    sources: list[int | None] = []
-    copied: list[bool] = []
-    for digest in digests:
-        copied.append(digest in seen or digest in own)
-        sources.append(seen.get(digest, key))
-        own.add(digest)
+    edges, words, runs = chunk_runs(text, min_words)
+    own: dict[int, int] = {}
+    # Where each chunk is kept, and where it is kept together with the chunk before it:
+    # another text's key goes before the text's own.
+    places: list[tuple | None] = [None] * len(words)
+    joined: list[tuple | None] = [None] * len(words)
+    for first, end, digest in runs:
+        if digest in seen:
+            place = (False, seen[digest])
+        elif own.setdefault(digest, end) <= first:
+            place = (True, key)
+        else:
+            continue
+        for i in range(first, end):
+            if places[i] is None or place < places[i]:
+                places[i] = place
+            if i > first and (joined[i] is None or place < joined[i]):
+                joined[i] = place
     kept, spans, at, chars, i = [], [], 0, 0, 0
-    while i < len(digests):
-        j = i
-        while j < len(digests) and copied[j]:
-            j += 1
-        if j > i and sum(words[i:j]) >= min_words:
+    while i < len(places):
+        j = i + 1
+        if places[i] is not None:
+            while j < len(places) and places[i] == places[j] == joined[j]:
+                j += 1
             a, b = edges[i], edges[j]
             chars += len(text[at:a].decode("utf-8", "replace"))
             passage = text[a:b].decode("utf-8", "replace")
@@ -102,14 +128,14 @@ def cut_repeats(text: bytes, seen: dict[int, int], key: int | None, min_words: i
                     "start": chars,
                     "end": chars + len(passage),
                     "words": sum(words[i:j]),
-                    "kept_in": sources[i],
+                    "kept_in": places[i][1],
                     "passage": passage,
                 }
             )
             kept.append(text[at:a])
             chars += len(passage)
             at = b
-        i = max(j, i + 1)
+        i = j
     kept.append(text[at:])
     return b"".join(kept).decode("utf-8", "replace"), spans
 
@@ -120,13 +146,14 @@ def remove_repeats(
     """``docs`` with repeated passages cut from ``text`` and listed in ``repeats``.
 
     ``repeats`` is an array of start, end (code points in the old text), words,
-    kept_in (the key of the text that keeps the passage) and passage. A null
-    text becomes empty. Rows with equal keys count as one text; a row without
+    kept_in (the key of the text that keeps the passage) and passage. Next to
+    another one, a passage may hold fewer than ``min_words`` words. A null text
+    becomes empty. Rows with equal keys count as one text; a row without
     key loses only what it repeats itself. Every row gives one row.
     """
 
     def start() -> Callable[[bytes], tuple]:
-        return lambda value: (chunks(value)[2],)
+        return lambda value: ([digest for _, _, digest in chunk_runs(value, min_words)[2]],)
 
     found = with_text_columns(docs.select(key, text), text, "digests array<bigint>", start)
     found = keep(found.select(key, "digests"), "chunks", compression="lz4").df
