@@ -3,9 +3,11 @@
 Some secrets show by their form alone: assignments to a password or token,
 cloud access keys, long hexadecimal strings. A bare random-looking string is
 only a weak candidate. It is reported when the parts that make it usable are
-near: something that names an account, and an endpoint to use it on. Each of
-these covers the stretch of text around it, and a candidate must lie where both
-cover. Everything is a column expression: no Python runs on the executors.
+near: the id of a cloud access key, whose service is known, or else something
+that names an account, and an endpoint to use it on. Each of these covers the
+stretch of text around it, and a candidate must lie where a key id covers, or
+both an account and an endpoint. Everything is a column expression: no Python
+runs on the executors.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ ASSIGN = (
 ASSIGN_VALUE = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-IDENTIFIER = r"""AKIA[A-Z0-9]{12,}|(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[^\s"',;]{3,}"""
+KEY_ID = r"AKIA[A-Z0-9]{12,}"
+ACCOUNT = r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[^\s"',;]{3,}"""
 ENDPOINT = r"""(?i:[a-z][a-z0-9+]{1,12}://[^\s"'<>]{4,}|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,})"""
 WEAK = r"(?<![A-Za-z0-9+/_=.-])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+"
 #: Parts belong together if they start in the same or adjacent stretches of this many characters.
@@ -72,7 +75,7 @@ def _reach(spans: Column) -> Column:
 
 
 def _linked(text: Column, certain: Column) -> Column:
-    """Weak candidates with an identifier and an endpoint in reach, outside certain spans."""
+    """Weak candidates with a key id, or an account and an endpoint, in reach, outside certain spans."""
 
     def near(shared: Column) -> Column:
         taken = F.transform(certain, lambda s: s["end"])
@@ -84,14 +87,14 @@ def _linked(text: Column, certain: Column) -> Column:
             & ~F.array_contains(taken, s["end"]),
         )
 
-    identifiers = _found(text, IDENTIFIER, 0)
-    endpoints = let(
-        identifiers,
-        lambda ids: F.when(
-            F.size(ids) > 0, F.array_intersect(_reach(ids), _reach(_found(text, ENDPOINT, 0)))
-        ).otherwise(F.array().cast("array<int>")),
-    )
-    return let(endpoints, near)
+    def usable(accounts: Column) -> Column:
+        return F.when(
+            F.size(accounts) > 0,
+            F.array_intersect(_reach(accounts), _reach(_found(text, ENDPOINT, 0))),
+        ).otherwise(F.array().cast("array<int>"))
+
+    key_ids = _reach(_found(text, KEY_ID, 0))
+    return let(F.array_union(key_ids, let(_found(text, ACCOUNT, 0), usable)), near)
 
 
 def secret_spans(text: Column) -> Column:
