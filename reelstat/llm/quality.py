@@ -7,22 +7,27 @@ too repetitive) or whose words lie mostly in boilerplate lines are rejected.
 
 The field is trained on texts labelled good or bad as a whole: each line takes
 its text's label. Training maximises the likelihood of the marks with the
-forward-backward algorithm.
+forward-backward algorithm; every task adds up the gradient of its own lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import with_text_columns
+from reelstat.session import keep
 
 #: Training reads at most this many labelled texts, chosen by a hash of their key.
 TRAINING_TEXTS = 2000
+#: Training joins short texts until they have this many lines together.
+JOINED_LINES = 100_000
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 MIN_CONTENT_SHARE = 0.5
@@ -93,45 +98,94 @@ class LineField:
         return np.array(marks[::-1])
 
 
-def fit(texts: list[tuple[np.ndarray, np.ndarray]], steps: int = 200, rate: float = 0.5) -> LineField:
-    """Fit the field to (features, marks) of texts by gradient ascent on the mean log-likelihood."""
-    emission = np.zeros((len(FEATURES), 2))
-    transition = np.zeros((2, 2))
-    texts = sorted((t for t in texts if len(t[1])), key=lambda t: -len(t[1]))
-    if not texts:
-        return LineField(emission, transition)
-    # Texts side by side, longest first: line t of all texts is one numpy step.
-    lengths = np.array([len(marks) for _, marks in texts])
-    longest, total = int(lengths[0]), int(lengths.sum())
-    alive = [int((lengths > t).sum()) for t in range(longest)]
-    x = [np.stack([f[t] for f, _ in texts[:n]]) for t, n in enumerate(alive)]
-    y = [np.array([m[t] for _, m in texts[:n]]) for t, n in enumerate(alive)]
-    squares = np.full_like(emission, 1e-8), np.full_like(transition, 1e-8)
+def messages(steps: np.ndarray) -> np.ndarray:
+    """``(1, 1) @ steps[0] @ ... @ steps[t]`` for every t, each scaled to sum 1.
+
+    The chain is cut into about as many stretches as each has steps, and all
+    stretches advance side by side: first their products, then the vectors.
+    """
+    width = isqrt(len(steps)) + 1
+    count = -(-len(steps) // width)
+    side = np.tile(np.eye(2), (count * width, 1, 1))
+    side[: len(steps)] = steps
+    side = np.ascontiguousarray(side.reshape(count, width, 2, 2).swapaxes(0, 1))
+    product = np.tile(np.eye(2), (count, 1, 1))
+    for step in side:
+        product = product @ step
+        product /= product.sum(axis=(1, 2), keepdims=True)
+    state = np.full((count, 1, 2), 0.5)
+    for i in range(1, count):
+        state[i] = state[i - 1] @ product[i - 1]
+        state[i] /= state[i].sum()
+    out = np.empty((width, count, 2))
+    for t, step in enumerate(side):
+        state = state @ step
+        state /= state.sum(axis=2, keepdims=True)
+        out[t] = state[:, 0]
+    return out.swapaxes(0, 1).reshape(-1, 2)[: len(steps)]
+
+
+#: Features and marks of the lines of several texts, and whether a text starts there.
+Lines = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def gradient(lines: Lines, field: LineField) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient of the marks' log-likelihood by emission and transition weights."""
+    features, marks, starts = lines
+    scores = features @ field.emission
+    # A step that forgets the mark before it keeps texts apart.
+    steps = np.where(starts[:, None, None], 1.0, np.exp(field.transition))
+    steps = steps * np.exp(scores - scores.max(axis=1, keepdims=True))[:, None, :]
+    ahead, behind = messages(steps), np.ones((len(marks), 2))
+    behind[:-1] = messages(steps[:0:-1].swapaxes(1, 2))[::-1]
+    expected = ahead * behind
+    expected /= expected.sum(axis=1, keepdims=True)
+    inner = np.flatnonzero(~starts)
+    pairs = ahead[inner - 1][:, :, None] * steps[inner] * behind[inner][:, None, :]
+    pairs /= pairs.sum(axis=(1, 2), keepdims=True)
+    seen = np.bincount(2 * marks[inner - 1] + marks[inner], minlength=4).reshape(2, 2)
+    return features.T @ (np.eye(2)[marks] - expected), seen - pairs.sum(axis=0)
+
+
+def fit(lines: RDD[Lines], steps: int = 200, rate: float = 0.5) -> LineField:
+    """Fit the field by gradient ascent on the mean log-likelihood; only sums leave the tasks."""
+    field = LineField(np.zeros((len(FEATURES), 2)), np.zeros((2, 2)))
+    total = lines.map(lambda part: len(part[1])).sum()
+    if not total:
+        return field
+    squares = np.full_like(field.emission, 1e-8), np.full_like(field.transition, 1e-8)
     for _ in range(steps):
-        scores = [features @ emission for features in x]
-        forward = [scores[0]]
-        for t in range(1, longest):
-            into = forward[-1][: alive[t], :, None] + transition
-            forward.append(scores[t] + np.logaddexp(into[:, 0], into[:, 1]))
-        backward = np.zeros((len(texts), 2))
-        grad_e, grad_t = -0.01 * emission, -0.01 * transition
-        for t in range(longest - 1, -1, -1):
-            n = alive[t]
-            log = forward[t] + backward[:n]
-            norm = np.logaddexp(log[:, 0], log[:, 1])
-            expected = np.exp(log - norm[:, None])
-            grad_e += x[t].T @ (np.eye(2)[y[t]] - expected) / total
-            if t:
-                out = transition + (scores[t] + backward[:n])[:, None, :]
-                pair = np.exp(forward[t - 1][:n, :, None] + out - norm[:, None, None])
-                seen = np.zeros((2, 2))
-                np.add.at(seen, (y[t - 1][:n], y[t]), 1)
-                grad_t += (seen - pair.sum(axis=0)) / total
-                backward[:n] = np.logaddexp(out[:, :, 0], out[:, :, 1])
-        for weights, grad, square in zip((emission, transition), (grad_e, grad_t), squares):
+
+        def add_up(parts: Iterable[Lines], field: LineField = field) -> Iterator[tuple]:
+            found = [gradient(part, field) for part in parts]
+            if found:
+                yield tuple(map(sum, zip(*found)))
+
+        sums = map(sum, zip(*lines.mapPartitions(add_up).collect()))
+        weights = []
+        for old, grad, square in zip((field.emission, field.transition), sums, squares):
+            grad = grad / total - 0.01 * old
             square += grad**2
-            weights += rate * grad / np.sqrt(square)
-    return LineField(emission, transition)
+            weights.append(old + rate * grad / np.sqrt(square))
+        field = LineField(*weights)
+    return field
+
+
+def _joined(rows: Iterable[Row]) -> Iterator[Lines]:
+    """Lines of the texts in ``rows`` (good, features), several short texts together."""
+    parts: list[Lines] = []
+    size = 0
+    for good, features in rows:
+        found = np.frombuffer(features, "<f4").reshape(-1, len(FEATURES))
+        if len(found):
+            marks = np.full(len(found), CONTENT if good else BOILERPLATE)
+            parts.append((found, marks, np.arange(len(found)) == 0))
+            size += len(found)
+        if size >= JOINED_LINES:
+            yield tuple(map(np.concatenate, zip(*parts)))
+            parts, size = [], 0
+    if parts:
+        yield tuple(map(np.concatenate, zip(*parts)))
 
 
 def _lines(text: bytes) -> list[bytes]:
@@ -145,7 +199,7 @@ def train(
     """Train on at most ``texts`` labelled texts, half of them good (1) and half bad (0).
 
     Which ones depends only on a hash of their key. Their features, a few
-    numbers per line, go to the driver. Without labels every line counts as content.
+    numbers per line, stay in the tasks. Without labels every line counts as content.
     """
     known = labels.select(F.col(key), F.col(quality).cast("int").alias("good")).dropna()
     order = [F.xxhash64(F.col(key).cast("string")), F.col(key)]
@@ -158,13 +212,14 @@ def train(
         return lambda value: (line_features(_lines(value)).astype("<f4").tobytes(),)
 
     sample = docs.select(key, text).join(F.broadcast(chosen), key)
-    rows = with_text_columns(sample, text, "features binary", start).select(key, "good", "features")
-    read = []
-    for row in sorted(rows.collect(), key=lambda r: (r[0], r[1])):
-        features = np.frombuffer(row.features, "<f4").reshape(-1, len(FEATURES)).astype(float)
-        mark = CONTENT if row.good else BOILERPLATE
-        read.append((features, np.full(len(features), mark)))
-    return fit(read)
+    rows = with_text_columns(sample, text, "features binary", start).select("good", "features")
+    kept = keep(rows, "features")
+    lines = kept.df.rdd.mapPartitions(_joined).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit(lines)
+    finally:
+        lines.unpersist()
+        kept.release()
 
 
 def repeated_words(words: list[bytes]) -> int:
