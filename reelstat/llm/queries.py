@@ -23,6 +23,7 @@ from reelstat.llm import (
     quality,
     sharding,
     simhash,
+    suffixes,
 )
 from reelstat.llm.expressions import whole
 
@@ -156,3 +157,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "content_share",
     )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every text occur earlier in strings of 100, and the digest of the rest."""
+    docs = suffixes.remove_repeated_windows(_documents(spark, folder).select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        F.octet_length(whole("text")).cast("bigint").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
