@@ -8,10 +8,13 @@ in one Spark job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +26,9 @@ from reelstat.sources.tables import schema_report
 
 OrderBy = str | Sequence[str]
 
+# Sections are small results, so their jobs leave most of a cluster idle one by one.
+SECTIONS_AT_A_TIME = 16
+
 STRICT_SECTIONS = [
     "schema", "preview", "missing", "audit", "summary", "top_genre_strings",
     "top_country_strings", "genre_ratings", "top_directors", "recent_year_trend",
@@ -39,6 +45,13 @@ IMPUTING_SECTIONS = [
 ]
 
 
+def _side_by_side(spark: SparkSession, work: dict[str, Callable[[], object]]) -> dict:
+    """The result of each piece of work under its name, done in threads of this session."""
+    with ThreadPoolExecutor(SECTIONS_AT_A_TIME) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(do)) for name, do in work.items()}
+        return {name: future.result() for name, future in started.items()}
+
+
 def _cell(field: T.StructField) -> Column:
     """A column's name and value, as text or as a number."""
     value, number = F.col(f"`{field.name}`"), isinstance(field.dataType, T.NumericType)
@@ -85,18 +98,23 @@ class Report:
         return out
 
     def write(self, path: str, mode: str = "errorifexists") -> DataFrame:
-        """Write every section once as Parquet under ``path/<section>``.
+        """Write every section once as Parquet under ``path/<section>``, several at a time.
 
-        The written rows are counted into ``path/section_counts``, which is returned.
+        Rows are counted while they are written, into ``path/section_counts``, which is returned.
         """
         base = path.rstrip("/")
-        written = {}
-        for name, df in self.sections.items():
-            df.write.mode(mode).parquet(f"{base}/{name}")
-            written[name] = df.sparkSession.read.schema(df.schema).parquet(f"{base}/{name}")
-        counts = Report(written).summary()
-        counts.write.mode(mode).parquet(f"{base}/section_counts")
-        return counts.sparkSession.read.schema(counts.schema).parquet(f"{base}/section_counts")
+        spark = next(iter(self.sections.values())).sparkSession
+
+        def write_section(name: str) -> int:
+            seen = Observation()
+            counted = self.sections[name].observe(seen, F.count(F.lit(1)).alias("row_count"))
+            counted.write.mode(mode).parquet(f"{base}/{name}")
+            return seen.get["row_count"]
+
+        rows = _side_by_side(spark, {name: partial(write_section, name) for name in self.sections})
+        counts = spark.createDataFrame(list(rows.items()), "section string, row_count bigint")
+        counts.coalesce(1).write.mode(mode).parquet(f"{base}/section_counts")
+        return spark.read.schema(counts.schema).parquet(f"{base}/section_counts")
 
     def show(self, n: int = 20, truncate: bool = False) -> None:
         """Print every section under its name, as the analysis jobs report them."""
@@ -139,23 +157,22 @@ def strict_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
     movies = clean.df
     genres = films.movie_genres(movies)
     directors = films.movie_directors(movies)
-    audit = films.cleaning_audit(profiled, movies)
     sections = {
-        "schema": schema_report(profiled),
-        "preview": films.preview_rows(raw, order),
-        "missing": films.missing_blank(profiled),
-        "audit": audit,
-        "summary": films.strict_numeric_summary(movies),
-        "top_genre_strings": films.genre_string_counts(movies),
-        "top_country_strings": films.country_string_counts(movies),
-        "genre_ratings": films.genre_ratings(genres),
-        "top_directors": films.top_directors(directors),
-        "recent_year_trend": films.recent_year_trend(movies),
-        "decade_top_genres": films.decade_top_genres(genres),
-        "weighted_rating": films.weighted_rating(movies, exact=exact_prior),
-        "country_genre_lift": films.country_genre_lift(movies),
+        "schema": lambda: schema_report(profiled),
+        "preview": lambda: films.preview_rows(raw, order),
+        "missing": lambda: films.missing_blank(profiled),
+        "audit": lambda: films.cleaning_audit(profiled, movies),
+        "summary": lambda: films.strict_numeric_summary(movies),
+        "top_genre_strings": lambda: films.genre_string_counts(movies),
+        "top_country_strings": lambda: films.country_string_counts(movies),
+        "genre_ratings": lambda: films.genre_ratings(genres),
+        "top_directors": lambda: films.top_directors(directors),
+        "recent_year_trend": lambda: films.recent_year_trend(movies),
+        "decade_top_genres": lambda: films.decade_top_genres(genres),
+        "weighted_rating": lambda: films.weighted_rating(movies, exact=exact_prior),
+        "country_genre_lift": lambda: films.country_genre_lift(movies),
     }
-    return Report(sections, [*held, clean])
+    return Report(_side_by_side(raw.sparkSession, sections), [*held, clean])
 
 
 def imputing_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
@@ -172,18 +189,18 @@ def imputing_report(raw: DataFrame, order_by: OrderBy = P.ORDER_COLUMN,
     imputed = keep(films.clean_impute(needed, median=median), "imputed-films")
     movies = imputed.df
     sections = {
-        "schema": schema_report(profiled),
-        "preview": films.preview_rows(raw, order, columns=None).select(*profiled.columns),
-        "missing": films.missing_empty(profiled),
-        "median_year": median,
-        "audit": films.cleaning_audit(profiled, movies),
-        "stats": films.imputed_stats(movies),
-        "genre_distribution": films.genre_distribution(movies),
-        "top_rated": films.top_rated(movies, order_by=order),
-        "year_trend": films.year_trend(movies),
-        "genre_top_films": films.genre_top_films(movies, order_by=order),
+        "schema": lambda: schema_report(profiled),
+        "preview": lambda: films.preview_rows(raw, order, columns=None).select(*profiled.columns),
+        "missing": lambda: films.missing_empty(profiled),
+        "median_year": lambda: median,
+        "audit": lambda: films.cleaning_audit(profiled, movies),
+        "stats": lambda: films.imputed_stats(movies),
+        "genre_distribution": lambda: films.genre_distribution(movies),
+        "top_rated": lambda: films.top_rated(movies, order_by=order),
+        "year_trend": lambda: films.year_trend(movies),
+        "genre_top_films": lambda: films.genre_top_films(movies, order_by=order),
     }
-    return Report(sections, [*held, imputed])
+    return Report(_side_by_side(raw.sparkSession, sections), [*held, imputed])
 
 
 def strict_report_from_files(spark: SparkSession, path: str, dialect: str = "multiline") -> Report:

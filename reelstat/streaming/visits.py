@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstat.session import file_system
+from reelstat.session import file_system, keep
 
 # Route and status of a counted visit; anything else (other paths, case or
 # trailing-slash variants, failed requests) is not a visit.
@@ -105,9 +105,8 @@ def start_visit_counter(hit_stream: DataFrame, checkpoint: str, sink: str,
     return writer.start()
 
 
-def read_hit_stream(spark: SparkSession, log: str, schema,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the request log at ``log``: a folder of Parquet files, with those that appear later, or one file.
+def _log_files(spark: SparkSession, log: str) -> tuple[str, dict[str, str]]:
+    """Folder and reader options that select the files of the log at ``log``.
 
     Spark streams folders only, so a single file is read as the one file of
     that name in its folder.
@@ -116,11 +115,57 @@ def read_hit_stream(spark: SparkSession, log: str, schema,
     folder, pattern = log, "*.parquet"
     if fs.getFileStatus(path).isFile():
         folder, pattern = str(path.getParent()), path.getName()
-    reader = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-              .option("recursiveFileLookup", "true"))
+    return folder, {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+
+
+def copy_replaced_files(spark: SparkSession, log: str, schema, state: str) -> str:
+    """Copy the lines of log files that changed since the last call, and return the folder of such copies.
+
+    A file stream knows files by name and never reads one again, so it would
+    miss what a replaced file brings. Each call compares the time and length
+    of all files with those noted in ``state`` by earlier calls. Lines of
+    changed files are written to a new file in the returned folder, which
+    :func:`read_hit_stream` reads besides the log. Old lines come again with
+    them; the stream counts request ids once. It may also be called while a
+    stream runs.
+
+    Files are noted after their lines have been copied, with the time and
+    length from before: whatever fails or changes in between is copied again.
+    """
+    folder, options = _log_files(spark, log)
+    noted, copies = f"{state}/files", f"{state}/copies"
+    columns = "path string, modificationTime timestamp, length bigint"
+    files = spark.read.format("binaryFile").options(**options).load(folder).select("path", "modificationTime", "length")
+    known = (spark.read.schema(columns).parquet(noted) if _exists(spark, noted) else spark.createDataFrame([], columns))
+    version = F.struct("modificationTime", "length")
+    latest = known.groupBy("path").agg(F.max(version).alias("known"))
+    changed = keep(files.join(latest, "path", "left").where(F.col("known").isNull() | (F.col("known") != version)),
+                   "log-files")
+    replaced = [row.path for row in changed.df.where("known is not null").select("path").collect()]
+    fs, path = file_system(spark, copies)
+    fs.mkdirs(path)
+    if replaced:
+        spark.read.schema(schema).parquet(*replaced).write.mode("append").parquet(copies)
+    changed.df.drop("known").write.mode("append").parquet(noted)
+    changed.release()
+    return copies
+
+
+def read_hit_stream(spark: SparkSession, log: str, schema, max_files_per_trigger: int | None = None,
+                    copies: str | None = None) -> DataFrame:
+    """Stream the request log at ``log``: a folder of Parquet files, with those that appear later, or one file.
+
+    ``copies``: the folder of replaced files' lines from :func:`copy_replaced_files`.
+    However old a file's time is, it is read.
+    """
+    folder, options = _log_files(spark, log)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    lines = reader.options(**options).parquet(folder)
+    if copies:
+        lines = lines.unionByName(reader.options(pathGlobFilter="*.parquet").parquet(copies))
+    return lines
 
 
 def run_visit_counter(spark: SparkSession, log: str, checkpoint: str, sink: str,
@@ -128,9 +173,10 @@ def run_visit_counter(spark: SparkSession, log: str, checkpoint: str, sink: str,
     """Process everything available now, then return the stored running total.
 
     Running it again with the same ``checkpoint`` adds only lines that
-    arrived since; the total is never reset.
+    arrived since, in new files or in replaced ones; the total is never reset.
     """
-    stream = read_hit_stream(spark, log, schema, max_files_per_trigger)
+    copies = copy_replaced_files(spark, log, schema, f"{checkpoint}-replaced")
+    stream = read_hit_stream(spark, log, schema, max_files_per_trigger, copies)
     query = start_visit_counter(stream, checkpoint, sink)
     query.awaitTermination()
     if query.exception() is not None:
@@ -194,8 +240,9 @@ def start_hourly_visits(hit_stream: DataFrame, checkpoint: str, sink: str,
 
 def run_hourly_visits(spark: SparkSession, log: str, checkpoint: str, sink: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything available now and return the hourly totals so far."""
-    stream = read_hit_stream(spark, log, schema, max_files_per_trigger)
+    """Process everything available now, replaced log files too, and return the hourly totals so far."""
+    copies = copy_replaced_files(spark, log, schema, f"{checkpoint}-replaced")
+    stream = read_hit_stream(spark, log, schema, max_files_per_trigger, copies)
     query = start_hourly_visits(stream, checkpoint, sink)
     query.awaitTermination()
     if query.exception() is not None:

@@ -173,3 +173,47 @@ def test_collapsing_copies_keeps_large_ids_exact(spark):
     ids = [2**60 + 1, 2**60 + 2, None, 2**60 + 1]
     lines = spark.createDataFrame([(i,) for i in ids], "hit_id bigint").coalesce(1)
     assert {r.hit_id for r in collapse_copies(lines).collect()} == set(ids)
+
+
+def test_streams_count_a_replaced_log_file(spark, scratch_dir):
+    import shutil
+
+    from reelstat import jobs
+
+    log = os.path.join(scratch_dir, "swap", "visit_hits.parquet")
+    os.makedirs(os.path.dirname(log))
+    folder = os.path.dirname(log)
+    # A longer log with the old lines, one with none of them, and a call without any change.
+    kept = set()
+    for step, (n, start) in enumerate([(30, 0), (90, 0), (20, 500), (20, 500)]):
+        lines = _log(spark, n, start).where(F.col("hit_id") < start + n)
+        kept |= {row.hit_id for row in lines.collect()}
+        if step < 3:
+            fresh = os.path.join(scratch_dir, f"fresh-{step}.parquet")
+            lines.toPandas().to_parquet(fresh, coerce_timestamps="us")
+            shutil.move(fresh, log)
+        total = jobs.visit_counter_stream(spark, folder, os.path.join(scratch_dir, "swap-total")).first()[0]
+        hours = jobs.visit_hourly_stream(spark, folder, os.path.join(scratch_dir, "swap-hours")).collect()
+        assert total == sum(r.visits for r in hours) == len(kept)
+        if step < 2:
+            assert total == jobs.visit_counter_batch(spark, folder).first()[0]
+            assert hours == jobs.visit_hourly_counts(spark, folder).collect()
+
+
+def test_a_replaced_file_in_a_folder_is_copied_once(spark, scratch_dir):
+    from reelstat.streaming import copy_replaced_files
+
+    log, state = os.path.join(scratch_dir, "parts"), os.path.join(scratch_dir, "parts-state")
+    os.makedirs(log)
+    schema = _log(spark, 1).schema
+    for name, n in (("a", 5), ("b", 6)):
+        _log(spark, n).toPandas().to_parquet(f"{log}/{name}.parquet", coerce_timestamps="us")
+
+    def copied():
+        path = copy_replaced_files(spark, log, schema, state)
+        return sum(1 for f in os.listdir(path) if f.endswith(".parquet")) and spark.read.parquet(path).count()
+
+    assert copied() == 0
+    _log(spark, 9).toPandas().to_parquet(f"{log}/b.parquet", coerce_timestamps="us")
+    assert copied() == 10
+    assert copied() == 10
