@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstat import presets as P
 from reelstat.operators.cleaning import dedup_by_key
-from reelstat.plans import films, refresh, reports, traffic
+from reelstat.plans import estimates, films, insights, intake, refresh, reports, traffic
 from reelstat.session import checkpoint_root, keep, scratch_path
 from reelstat.sources.csv import LINES_COLUMNS, exported_csv_schema, exported_films
 from reelstat.sources.tables import read_table, schema_report
@@ -243,6 +243,26 @@ def lift_unrounded(spark: SparkSession, folder: str) -> DataFrame:
     return films.lift_unrounded(raw)
 
 
+def catalog_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Film counts, ratings and votes by country, genre and decade, with all subtotals."""
+    return insights.catalog_cube(_strict(spark, folder, P.VOTES, P.GENRES, P.COUNTRIES))
+
+
+def genre_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The terms most over-represented in the synopses of each genre."""
+    return insights.genre_keywords(_strict(spark, folder, P.GENRES, P.SUMMARY))
+
+
+def similar_films(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten films most like each film in genres, countries and directors."""
+    return insights.similar_films(_strict(spark, folder, P.TITLE, P.VOTES, P.GENRES, P.COUNTRIES, P.DIRECTORS))
+
+
+def rating_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every film's rating as its other attributes suggest it, beside the known one."""
+    return estimates.rating_estimates(_raw(spark, folder))
+
+
 # ---------------------------------------------------------------- reports
 
 def _delivered(report: reports.Report, out: str | None) -> DataFrame:
@@ -345,6 +365,30 @@ def catalog_refresh(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.schema(merged.schema).parquet(f"{path}/catalog")
 
 
+def lost_films(spark: SparkSession, folder: str) -> DataFrame:
+    """Films that strict cleaning drops, and where a complete record of them was found."""
+    raw = _raw(spark, folder, P.ORDER_COLUMN, P.KEY, P.TITLE, P.YEAR, P.RATING)
+    return refresh.lost_films(raw, _sources(spark, folder))
+
+
+def export_faults(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every faulty field or record of all exported files.
+
+    Written as ``faults`` in ``out`` (by default a new folder under the
+    session's checkpoint folder), with the faulty records beside it as
+    ``set_aside`` and the typed values of all others as ``records``.
+    """
+    path = out or scratch_path(spark, "export-faults")
+    tables = dict(zip((EXPORTS, RECRAWLS), _sources(spark, folder)))
+    records = keep(intake.checked_records(tables), "checked-records")
+    intake.faulty(records.df).write.parquet(f"{path}/set_aside")
+    intake.sound(records.df).write.parquet(f"{path}/records")
+    found = intake.faults(records.df)
+    found.write.parquet(f"{path}/faults")
+    records.release()
+    return spark.read.schema(found.schema).parquet(f"{path}/faults")
+
+
 # ----------------------------------------------------------- visit counter
 
 def visit_counter_batch(spark: SparkSession, folder: str) -> DataFrame:

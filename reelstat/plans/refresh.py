@@ -111,3 +111,25 @@ def without_key(films: DataFrame, records: DataFrame) -> DataFrame:
     ours = films.select("*", F.lit("catalog").alias("source"))
     theirs = records.select("*", F.lit("export").alias("source"))
     return ours.unionByName(theirs, allowMissingColumns=True).where(F.col(P.KEY).isNull())
+
+
+def lost_films(films: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    """Films that strict cleaning drops because their first record lacks a year or rating.
+
+    ``rescued_from`` tells where a record with both was found: the first such
+    one of the ``catalog``, else the newest ``export``.
+    """
+    complete = _known(F.col(P.YEAR)).isNotNull() & _known(F.col(P.RATING)).isNotNull()
+    values = F.struct(F.col(P.YEAR).try_cast("int").alias(P.YEAR), P.RATING)
+    first = F.struct(P.TITLE, _known(F.col(P.YEAR)).isNull().alias("lacks_year"),
+                     _known(F.col(P.RATING)).isNull().alias("lacks_rating"))
+    lost = (_keyed(films).groupBy(P.KEY)
+            .agg(F.min_by(first, P.ORDER_COLUMN).alias("first"),
+                 F.min_by(values, F.when(complete, F.col(P.ORDER_COLUMN))).alias("ours"))
+            .where("first.lacks_year or first.lacks_rating"))
+    exported = newest_by_film(_keyed(exported_records(sources)).where(complete), [P.YEAR, P.RATING])
+    theirs = exported.select(P.KEY, values.alias("theirs"))
+    source = F.when(F.col("ours").isNotNull(), "catalog").when(F.col("theirs").isNotNull(), "export")
+    return (lost.join(theirs, P.KEY, "left")
+            .select(P.KEY, "first.*", source.alias("rescued_from"), F.coalesce("ours", "theirs").alias("found"))
+            .select(P.KEY, P.TITLE, "lacks_year", "lacks_rating", "rescued_from", "found.*"))

@@ -54,3 +54,17 @@ def test_genre_ratings_beside_the_catalog(spark):
     got = sorted(tuple(r) for r in refresh.genre_ratings_beside_catalog(films, sources, min_count=1).collect())
     # Film 1 counts with its newest record, film 2 lacks a year there, film 3 is not in the catalogue.
     assert got == [("a", 2, 6.75, 11.0, 1, 7.5, 7.0)]
+
+
+def test_lost_films_and_who_has_a_complete_record(spark):
+    films, sources = _inputs(spark)
+    more = spark.createDataFrame([
+        (6, 3, "Three", None, 7.0, 1, 1, "g", "h", "i", None),
+        (7, 5, "Five", None, None, 1, 1, "g", "h", "i", None),
+        (8, 5, "Five again", 1999.9, float("nan"), 1, 1, "g", "h", "i", None),
+        (10, 5, "Five last", 1950.0, 3.0, 1, 1, "g", "h", "i", None),
+        (9, 5, "Five whole", 1999.9, 4.0, 1, 1, "g", "h", "i", None),
+    ], films.schema)
+    got = sorted(tuple(r) for r in refresh.lost_films(films.unionByName(more), sources).collect())
+    assert got == [(3, "Three", True, False, "export", 2000, 6.0), (4, "Four", True, True, None, None, None),
+                   (5, "Five", True, True, "catalog", 1999, 4.0)]
