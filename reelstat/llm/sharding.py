@@ -16,15 +16,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+#: numpy draws exactly from populations below this size only.
+_LARGE = 10**9
+
+
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """How many of ``taken`` rows are among the ``good`` ones, for populations of any size.
+
+    The odds of neighbouring numbers are simple fractions. They are added up
+    from ten deviations below the mean to ten above; what lies outside is far
+    less likely than the smallest random number.
+    """
+    total = good + bad
+    mean = taken * good / total
+    spread = 10 * (mean * (bad / total) * ((total - taken) / max(1, total - 1))) ** 0.5 + 10
+    first = max(0, taken - bad, int(mean - spread))
+    last = min(good, taken, int(mean + spread) + 1)
+    k = np.arange(first, last, dtype=np.float64)
+    steps = np.log((good - k) / (k + 1)) + np.log((taken - k) / (bad - taken + k + 1))
+    odds = np.append(0.0, np.cumsum(steps))
+    reached = np.cumsum(np.exp(odds - odds.max()))
+    return first + int(np.searchsorted(reached, draw.random() * reached[-1], side="right"))
+
+
 def communication_matrix(parts: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows that each part sends to each shard; shard sizes differ by at most one."""
-    draw = np.random.default_rng(seed)
     total = sum(parts)
     room = np.array([total // shards + (i < total % shards) for i in range(shards)], np.int64)
-    matrix = np.zeros((len(parts), shards), np.int64)
+    return _dealt_parts(np.random.default_rng(seed), parts, room)
+
+
+def _dealt_parts(draw: np.random.Generator, parts: list[int], room: np.ndarray) -> np.ndarray:
+    """The matrix of parts that together fill ``room``. Large ones are first divided into halves."""
+    if len(parts) > 1 and sum(parts) >= _LARGE:
+        half = len(parts) // 2
+        ahead, rest = sum(parts[:half]), sum(parts)
+        first = np.zeros_like(room)
+        for shard, rows in enumerate(room.tolist()):
+            rest -= rows
+            first[shard] = hypergeometric(draw, rows, rest, ahead) if rest else ahead
+            ahead -= int(first[shard])
+        return np.concatenate([_dealt_parts(draw, parts[:half], first), _dealt_parts(draw, parts[half:], room - first)])
+    if len(parts) == 1:
+        return room[None]
+    matrix = np.zeros((len(parts), len(room)), np.int64)
     for part, rows in enumerate(parts):
         matrix[part] = draw.multivariate_hypergeometric(room, rows, method="marginals")
-        room -= matrix[part]
+        room = room - matrix[part]
     return matrix
 
 
