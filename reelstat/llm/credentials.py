@@ -4,10 +4,9 @@ Some secrets show by their form alone: assignments to a password or token,
 cloud access keys, long hexadecimal strings. A bare random-looking string is
 only a weak candidate. It is reported when the parts that make it usable are
 near: the id of a cloud access key, whose service is known, or else something
-that names an account, and an endpoint to use it on. Each of these covers the
-stretch of text around it, and a candidate must lie where a key id covers, or
-both an account and an endpoint. Everything is a column expression: no Python
-runs on the executors.
+that names an account, and an endpoint to use it on. Parts are near if they start
+within a fixed distance of the candidate. Everything is a column expression: no
+Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ KEY_ID = r"AKIA[A-Z0-9]{12,}"
 ACCOUNT = r"""(?i:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?[^\s"',;]{3,}"""
 ENDPOINT = r"""(?i:[a-z][a-z0-9+]{1,12}://[^\s"'<>]{4,}|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,})"""
 WEAK = r"(?<![A-Za-z0-9+/_=.-])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+"
-#: Parts belong together if they start in the same or adjacent stretches of this many characters.
+#: Parts belong to a candidate if they start at most this many characters before or after it.
 SCOPE = 400
 PLACEHOLDER = "[secret]"
 
@@ -68,33 +67,30 @@ def _found(text: Column, pattern: str, kind: int, value: int = 0) -> Column:
     )
 
 
-def _reach(spans: Column) -> Column:
-    """Stretches of text that the spans cover with their surroundings."""
-    cells = F.transform(spans, lambda s: F.floor(s["start"] / SCOPE).cast("int"))
-    return F.flatten(F.transform(F.array_distinct(cells), lambda c: F.array(c - 1, c, c + 1)))
-
-
 def _linked(text: Column, certain: Column) -> Column:
-    """Weak candidates with a key id, or an account and an endpoint, in reach, outside certain spans."""
+    """Weak candidates with a key id, or an account and an endpoint, within ``SCOPE``, outside certain spans."""
+    none = F.array().cast(_SPAN)
+
+    def near(parts: Column, span: Column) -> Column:
+        return F.exists(parts, lambda part: F.abs(part["start"] - span["start"]) <= SCOPE)
 
-    def near(shared: Column) -> Column:
+    def link(parts: Column) -> Column:
         taken = F.transform(certain, lambda s: s["end"])
+        usable = (F.size(parts["key_ids"]) > 0) | (F.size(parts["endpoints"]) > 0)
         return F.filter(
-            F.when(F.size(shared) > 0, _found(text, WEAK, KINDS.index("linked"))).otherwise(
-                F.array().cast(_SPAN)
-            ),
-            lambda s: F.array_contains(shared, F.floor(s["start"] / SCOPE).cast("int"))
+            F.when(usable, _found(text, WEAK, KINDS.index("linked"))).otherwise(none),
+            lambda s: (near(parts["key_ids"], s) | (near(parts["accounts"], s) & near(parts["endpoints"], s)))
             & ~F.array_contains(taken, s["end"]),
         )
 
-    def usable(accounts: Column) -> Column:
-        return F.when(
-            F.size(accounts) > 0,
-            F.array_intersect(_reach(accounts), _reach(_found(text, ENDPOINT, 0))),
-        ).otherwise(F.array().cast("array<int>"))
+    def with_endpoints(accounts: Column) -> Column:
+        # Endpoints matter only beside accounts.
+        endpoints = F.when(F.size(accounts) > 0, _found(text, ENDPOINT, 0)).otherwise(none)
+        return F.struct(
+            _found(text, KEY_ID, 0).alias("key_ids"), accounts.alias("accounts"), endpoints.alias("endpoints")
+        )
 
-    key_ids = _reach(_found(text, KEY_ID, 0))
-    return let(F.array_union(key_ids, let(_found(text, ACCOUNT, 0), usable)), near)
+    return let(let(_found(text, ACCOUNT, 0), with_endpoints), link)
 
 
 def secret_spans(text: Column) -> Column:
