@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import with_text_columns
-from reelstat.llm.bpe import SPLIT_PATTERN, TextEncoder, read_ranks
+from reelstat.llm.bpe import SPLIT_PATTERN, read_ranks
 from reelstat.session import keep
 
 LENGTH = 1024
@@ -63,25 +63,21 @@ def hilbert_key(point: list[int], bits: int) -> int:
     return key
 
 
-def curve_key(ids: np.ndarray) -> int:
-    """Place of a document on the curve, from its token ids."""
-    counts = np.sqrt(np.bincount(ids * 2654435761 % 2**32 >> 24, minlength=_BUCKETS))
+def curve_key(buckets: np.ndarray) -> int:
+    """Place of a document on the curve, from its tokens' buckets."""
+    counts = np.sqrt(np.bincount(buckets, minlength=_BUCKETS))
     norm = float(np.linalg.norm(counts)) or 1.0
     spread = 1 / (1 + np.exp(-2 * (counts / norm) @ _DIRECTIONS))
     return hilbert_key(np.minimum(spread * 2**BITS, 2**BITS - 1).astype(int).tolist(), BITS)
 
 
 @lru_cache(maxsize=2)
-def _encoder(rank_file: bytes) -> TextEncoder:
-    """Encoder of a rank file; kept by the Python worker for its next tasks.
-
-    Words that are new to the worker go to the compiled encoder, several times
-    faster than a general tokenizer and with the same ids.
-    """
-    ranks = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(rank_file), special_tokens={}
-    )
-    return TextEncoder(ranks.encode_ordinary)
+def _encoder(rank_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """Encoder of a rank file, and each token's bucket; kept by the Python worker for its next tasks."""
+    ranks = read_ranks(rank_file)
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ids = np.arange(max(ranks.values(), default=0) + 1, dtype=np.int64)
+    return encoding, ids * 2654435761 % 2**32 >> 24
 
 
 def pack(
@@ -102,13 +98,12 @@ def pack(
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def start() -> Callable[[bytes], tuple]:
-        encoder = _encoder(ranks.value)
+        encoding, buckets = _encoder(ranks.value)
 
         def place(value: bytes) -> tuple:
-            data = encoder.encode(value.decode()) + end_id.to_bytes(4, "little")
-            ids = np.frombuffer(data, "<u4")
-            narrow = ids.astype("<u2").tobytes() if int(ids.max()) < 2**16 else data
-            return curve_key(ids.astype(np.int64)), len(ids), narrow
+            ids = np.array([*encoding.encode_ordinary(value.decode()), end_id], "<u4")
+            narrow = ids.astype("<u2") if int(ids.max()) < 2**16 else ids
+            return curve_key(buckets[ids[:-1]]), len(ids), narrow.tobytes()
 
         return place
 
