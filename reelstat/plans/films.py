@@ -149,7 +149,8 @@ def director_genre_ratings(movies: DataFrame, min_count: int = P.DIRECTOR_MIN_CO
 
     One row per director and genre with at least ``min_count`` films in
     common. Asked in SQL of the views that :func:`register_film_views` makes
-    of ``movies``; a film counts once however often it repeats a name.
+    of ``movies``; a film counts once however often it repeats a name. Views of
+    these names in the session are replaced.
     """
     register_film_views(movies)
     return run_sql(movies.sparkSession, DIRECTOR_GENRE_RATINGS.format(min_count=int(min_count)))
