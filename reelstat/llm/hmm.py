@@ -34,7 +34,7 @@ ROUNDS = 5
 OWN_SYMBOLS = 4000
 CLASSES = 256
 HELD_WORDS = 65_536
-#: Training cuts texts into stretches of this many tokens; scoring never does.
+#: Training works on stretches of this many tokens side by side; what it learns does not depend on it.
 STRETCH = 512
 END = b"\n"
 
@@ -211,9 +211,38 @@ def forward(rows: list[np.ndarray], model: Model) -> np.ndarray:
     return out
 
 
-def expected_counts(rows: list[np.ndarray], model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected first states, moves and emissions over the sequences."""
-    _, alive, flat = _side_by_side(rows)
+def transfers(rows: list[np.ndarray], model: Model) -> np.ndarray:
+    """What each stretch of symbols makes of the states before it: one matrix each, up to a factor.
+
+    Applied to the probabilities of the first symbol's state, it gives those of
+    the last symbol's state together with all symbols.
+    """
+    order, alive, flat = _side_by_side(rows)
+    state = np.tile(np.eye(STATES), (len(rows), 1, 1))
+    at = 0
+    for step, n in enumerate(alive.tolist()):
+        here = state[:n]
+        if step:
+            here = (here.reshape(-1, STATES) @ model.move).reshape(here.shape)
+        state[:n] = here * model.emit[flat[at : at + n], None]
+        if step % 8 == 7:
+            state[:n] /= state[:n].max(axis=(1, 2), keepdims=True)
+        at += n
+    out = np.empty_like(state)
+    out[order] = state
+    return out
+
+
+def expected_counts(
+    rows: list[np.ndarray], model: Model, enter: np.ndarray | None = None, leave: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch: each row's first state, and expected moves and emissions over all rows.
+
+    For stretches of longer texts, ``enter`` has the first state's probabilities
+    given all symbols before, and ``leave`` how likely each last state makes
+    all symbols behind.
+    """
+    order, alive, flat = _side_by_side(rows)
     ends = np.cumsum(alive)
     likely = model.emit[flat]
     ahead = np.empty_like(likely)
@@ -221,11 +250,15 @@ def expected_counts(rows: list[np.ndarray], model: Model) -> tuple[np.ndarray, n
     state = None
     for n, end in zip(alive.tolist(), ends.tolist()):
         here = slice(end - n, end)
-        state = (model.first if state is None else state[:n] @ model.move) * likely[here]
+        if state is None:
+            expected = model.first if enter is None else enter[order]
+        else:
+            expected = state[:n] @ model.move
+        state = expected * likely[here]
         scale = state.sum(axis=1)
         state /= scale[:, None]
         ahead[here], scales[here] = state, scale
-    behind = np.ones((alive[0], STATES))
+    behind = np.ones((len(rows), STATES)) if leave is None else leave[order]
     moves = np.zeros((STATES, STATES))
     for t in range(len(alive) - 1, 0, -1):
         n, here = alive[t], slice(ends[t] - alive[t], ends[t])
@@ -234,14 +267,51 @@ def expected_counts(rows: list[np.ndarray], model: Model) -> tuple[np.ndarray, n
         moves += ahead[before].T @ later
         ahead[here] *= behind[:n]
         behind[:n] = later @ model.move.T
-    ahead[: alive[0]] *= behind
+    ahead[: len(rows)] *= behind
     symbols = len(model.emit)
     emits = np.stack([np.bincount(flat, ahead[:, k], symbols) for k in range(STATES)], axis=1)
-    return ahead[: alive[0]].sum(axis=0), moves * model.move, emits
+    first = np.empty((len(rows), STATES))
+    first[order] = ahead[: len(rows)]
+    return first, moves * model.move, emits
+
+
+def text_counts(texts: list[np.ndarray], model: Model, stretch: int = STRETCH, group: int = 2000) -> np.ndarray:
+    """Expected counts over whole texts: a line of first states, then moves, then emissions.
+
+    Long texts are worked on in stretches, ``group`` of them at a time, so
+    memory stays bounded. Each stretch gets what the text before and behind it
+    says about its states, and the moves between stretches count too.
+    """
+    rows = [text[i : i + stretch] for text in texts for i in range(0, len(text), stretch)]
+    ends = np.cumsum([-(-len(text) // stretch) for text in texts]).tolist()
+    opens = np.zeros(len(rows), bool)
+    opens[[0, *ends[:-1]]] = True
+    enter = np.tile(model.first, (len(rows), 1))
+    leave = np.ones((len(rows), STATES))
+    before = np.zeros((len(rows), STATES))
+    part = np.flatnonzero(~opens | ~np.append(opens[1:], True))
+    matrix = np.empty((len(part), STATES, STATES))
+    for i in range(0, len(part), group):
+        matrix[i : i + group] = transfers([rows[r] for r in part[i : i + group]], model)
+    inner = [(i, r) for i, r in enumerate(part.tolist()) if not opens[r]]
+    for i, r in inner:
+        state = enter[r - 1] @ matrix[i - 1]
+        before[r] = state / state.sum()
+        enter[r] = before[r] @ model.move
+    for i, r in reversed(inner):
+        message = model.move @ (matrix[i] @ leave[r])
+        leave[r - 1] = message / (before[r] @ message)
+    total = np.zeros((1 + STATES + len(model.emit), STATES))
+    for i in range(0, len(rows), group):
+        here = slice(i, i + group)
+        first, moves, emits = expected_counts(rows[here], model, enter[here], leave[here])
+        moves += before[here].T @ (first / enter[here]) * model.move
+        total += np.vstack([first[opens[here]].sum(axis=0)[None], moves, emits])
+    return total
 
 
 def train(sequences: DataFrame, symbols: int, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over all sequences (column ``symbols``); each task adds up its own counts first."""
+    """Baum-Welch over all whole sequences (column ``symbols``); each task adds up its own counts first."""
     model = Model.initial(symbols)
     context = sequences.sparkSession.sparkContext
     for _ in range(rounds):
@@ -251,13 +321,9 @@ def train(sequences: DataFrame, symbols: int, rounds: int = ROUNDS) -> Model:
             given = shared.value
             total = np.zeros((1 + STATES + symbols, STATES))
             for batch in batches:
-                rows = []
-                for value in batch.column(0):
-                    whole = np.frombuffer(value.as_py(), "<u2")
-                    rows += [whole[i : i + STRETCH] for i in range(0, len(whole), STRETCH)]
-                for i in range(0, len(rows), 2000):
-                    first, moves, emits = expected_counts(rows[i : i + 2000], given)
-                    total += np.vstack([first[None], moves, emits])
+                if len(batch):
+                    texts = [np.frombuffer(value.as_py(), "<u2") for value in batch.column(0)]
+                    total += text_counts(texts, given)
             used = np.flatnonzero(total.any(axis=1))
             arrays = [pa.array(used)] + [pa.array(total[used, k]) for k in range(STATES)]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
