@@ -13,6 +13,8 @@ other fully.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -103,26 +105,25 @@ def with_successor(
     that occur, so a range's successor is known by its key alone, and no task
     holds more than a range. Rows without a key come first.
     """
-    n = df.count()
-    parts = max(1, min(ranges, n // rows_per_range))
-    cuts = [i / parts for i in range(1, parts)] or [0.5]
-    rough = df.agg(F.percentile_approx(key, cuts, 10 * ranges)).first()[0] or []
+    named = df.select(F.col(key).alias("key")).where("key is not null")
+    parts = max(1, min(ranges, df.count() // rows_per_range))
     firsts = (
-        df.where(F.col(key).isNotNull())
-        .select(key, _place(F.col(key), sorted(set(rough))).alias("place"))
-        .groupBy("place")
-        .agg(F.min(key).alias("first"))
-        .select("first")
+        named.repartitionByRange(parts, "key")
+        .withColumn("part", F.spark_partition_id())
+        .groupBy("part")
+        .agg(F.min("key").alias("first"))
     )
-    starts = sorted(row[0] for row in firsts.collect()) or [0]
-    last = len(starts)
-    home = F.greatest(_place(F.col(key), starts), F.lit(1))
+    starts = sorted(row["first"] for row in firsts.collect()) or [0]
+    # One literal, however many ranges there are.
+    known = F.from_json(F.lit(json.dumps(starts)), f"array<{dict(named.dtypes)['key']}>")
+    placed = df.select(key, *columns, _place(F.col(key), known, len(starts)).alias("home"))
+    home = F.col("home")
     here = F.struct(home.alias("range"), F.lit(0).alias("guest"))
     before = F.struct(
-        F.when(home == 1, last).otherwise(home - 1).alias("range"), F.lit(1).alias("guest")
+        F.when(home == 1, len(starts)).otherwise(home - 1).alias("range"), F.lit(1).alias("guest")
     )
-    starts_range = F.array_contains(F.lit(starts), F.col(key))
-    dealt = df.select(
+    starts_range = F.get(known, home - 1) == F.col(key)
+    dealt = placed.select(
         key,
         *columns,
         F.explode(F.when(starts_range, F.array(here, before)).otherwise(F.array(here))).alias("at"),
@@ -131,11 +132,18 @@ def with_successor(
     return dealt.repartition("range"), order
 
 
-def _place(key: Column, starts: list) -> Column:
-    """How many of the ascending starts are at most the key."""
-    if not starts:
-        return F.lit(0)
-    return F.size(F.filter(F.lit(starts), lambda start: start <= key))
+def _place(key: Column, starts: Column, count: int) -> Column:
+    """Number of the range that holds the key, from 1, by binary search in the ascending starts.
+
+    A null key belongs to the first range.
+    """
+    steps = [F.lit(1 << i) for i in reversed(range(count.bit_length()))]
+
+    def forward(at: Column, step: Column) -> Column:
+        # Beyond the last start the comparison is null, and the place stays.
+        return F.when(F.get(starts, at + step - 1) <= key, at + step).otherwise(at)
+
+    return F.aggregate(F.array(*steps), F.lit(1), forward)
 
 
 def edited_fingerprints(
