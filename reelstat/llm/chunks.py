@@ -25,6 +25,8 @@ from reelstat.session import keep
 REACH = 3
 #: A repeated passage is removed if its chunks, in a row in both places, hold this many words.
 MIN_WORDS = 16
+#: No task gets more than about one in this many copies, however common a passage is.
+SHARES = 10_000
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], np.uint32)
 
 
@@ -140,6 +142,29 @@ def cut_repeats(text: bytes, seen: dict[int, int], key: int | None, min_words: i
     return b"".join(kept).decode("utf-8", "replace"), spans
 
 
+def with_first(single: DataFrame, key: str, shares: int = SHARES) -> DataFrame:
+    """Rows whose ``digest`` occurs under several keys, with the smallest of them in ``first``.
+
+    The rows of a common digest are dealt into parts, so that none holds more
+    than one in ``shares`` of all rows. Fewer than ``shares`` digests can be so
+    common, which bounds what is broadcast.
+    """
+    shared = (
+        single.groupBy("digest")
+        .agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count("*").alias("copies"))
+        .where("first != last")
+        .select("digest", "first", "copies")
+    )
+    shared = keep(shared, "shared", compression="lz4").df
+    total = shared.agg(F.sum("copies")).first()[0] or 1
+    parts = F.ceil(F.col("copies") * shares / total).cast("int")
+    common = shared.select("digest", parts.alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64(key), F.coalesce("parts", F.lit(1))).cast("int")
+    dealt = single.join(F.broadcast(common), "digest", "left").select(key, "digest", part.alias("part"))
+    firsts = shared.select("digest", "first", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    return dealt.join(firsts, ["digest", "part"]).drop("part")
+
+
 def remove_repeats(
     docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
@@ -158,14 +183,8 @@ def remove_repeats(
     found = with_text_columns(docs.select(key, text), text, "digests array<bigint>", start)
     found = keep(found.select(key, "digests"), "chunks", compression="lz4").df
     single = found.select(key, F.explode(F.array_distinct("digests")).alias("digest"))
-    shared = (
-        single.groupBy("digest")
-        .agg(F.min(key).alias("first"), F.max(key).alias("last"))
-        .where("first != last")
-        .select("digest", "first")
-    )
     copies = (
-        single.join(shared, "digest")
+        with_first(single, key)
         .where(F.col(key) != F.col("first"))
         .groupBy(F.col(key).alias("__key"))
         .agg(F.collect_list(F.struct("digest", "first")).alias("__seen"))
