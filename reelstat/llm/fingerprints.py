@@ -106,14 +106,18 @@ def with_successor(
     holds more than a range. Rows without a key come first.
     """
     named = df.select(F.col(key).alias("key")).where("key is not null")
-    parts = max(1, min(ranges, df.count() // rows_per_range))
+    total = named.count()
+    rows = max(rows_per_range, -(-total // ranges))
+    parts = max(1, total // (50 * rows))
+    # The id counts the rows of a partition in its lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     firsts = (
         named.repartitionByRange(parts, "key")
-        .withColumn("part", F.spark_partition_id())
-        .groupBy("part")
-        .agg(F.min("key").alias("first"))
+        .sortWithinPartitions("key")
+        .withColumn("place", place)
+        .where(F.col("place") % rows == 0)
     )
-    starts = sorted(row["first"] for row in firsts.collect()) or [0]
+    starts = sorted({row["key"] for row in firsts.collect()}) or [0]
     # One literal, however many ranges there are.
     known = F.from_json(F.lit(json.dumps(starts)), f"array<{dict(named.dtypes)['key']}>")
     placed = df.select(key, *columns, _place(F.col(key), known, len(starts)).alias("home"))
