@@ -35,7 +35,7 @@ OWN_SYMBOLS = 4000
 CLASSES = 256
 HELD_WORDS = 65_536
 #: Training works on stretches of this many tokens side by side; what it learns does not depend on it.
-STRETCH = 512
+STRETCH = 1024
 END = b"\n"
 
 
@@ -218,18 +218,24 @@ def transfers(rows: list[np.ndarray], model: Model) -> np.ndarray:
     the last symbol's state together with all symbols.
     """
     order, alive, flat = _side_by_side(rows)
-    state = np.tile(np.eye(STATES), (len(rows), 1, 1))
+    # Rows of text come last, so that each step runs through memory in order.
+    emit, move = np.ascontiguousarray(model.emit.T), np.ascontiguousarray(model.move.T)
+    state = np.repeat(np.eye(STATES)[:, :, None], len(rows), axis=2)
+    out = np.empty((len(rows), STATES, STATES))
     at = 0
-    for step, n in enumerate(alive.tolist()):
-        here = state[:n]
+    for step, n in enumerate([*alive.tolist(), 0]):
+        live = state.shape[2]
+        if n < live:
+            out[order[n:live]] = state[:, :, n:].transpose(2, 1, 0)
+            state = state[:, :, :n].copy()
+        if not n:
+            break
         if step:
-            here = (here.reshape(-1, STATES) @ model.move).reshape(here.shape)
-        state[:n] = here * model.emit[flat[at : at + n], None]
+            state = (move @ state.reshape(STATES, -1)).reshape(state.shape)
+        state *= emit[:, None, flat[at : at + n]]
         if step % 8 == 7:
-            state[:n] /= state[:n].max(axis=(1, 2), keepdims=True)
+            state /= state.max(axis=(0, 1))
         at += n
-    out = np.empty_like(state)
-    out[order] = state
     return out
 
 
@@ -244,38 +250,40 @@ def expected_counts(
     """
     order, alive, flat = _side_by_side(rows)
     ends = np.cumsum(alive)
-    likely = model.emit[flat]
+    # One line per state, so that each step runs through memory in order.
+    likely = np.take(np.ascontiguousarray(model.emit.T), flat, axis=1)
+    move = np.ascontiguousarray(model.move.T)
     ahead = np.empty_like(likely)
     scales = np.empty(len(flat))
     state = None
     for n, end in zip(alive.tolist(), ends.tolist()):
         here = slice(end - n, end)
         if state is None:
-            expected = model.first if enter is None else enter[order]
+            expected = model.first[:, None] if enter is None else enter[order].T
         else:
-            expected = state[:n] @ model.move
-        state = expected * likely[here]
-        scale = state.sum(axis=1)
-        state /= scale[:, None]
-        ahead[here], scales[here] = state, scale
-    behind = np.ones((len(rows), STATES)) if leave is None else leave[order]
+            expected = move @ state[:, :n]
+        state = expected * likely[:, here]
+        scale = state.sum(axis=0)
+        state /= scale
+        ahead[:, here], scales[here] = state, scale
+    likely /= scales
+    behind = np.ones((STATES, len(rows))) if leave is None else np.ascontiguousarray(leave[order].T)
     moves = np.zeros((STATES, STATES))
     for t in range(len(alive) - 1, 0, -1):
         n, here = alive[t], slice(ends[t] - alive[t], ends[t])
-        later = likely[here] * behind[:n] / scales[here][:, None]
+        later = likely[:, here] * behind[:, :n]
         before = slice(ends[t - 1] - alive[t - 1], ends[t - 1] - alive[t - 1] + n)
-        moves += ahead[before].T @ later
-        ahead[here] *= behind[:n]
-        behind[:n] = later @ model.move.T
-    ahead[: len(rows)] *= behind
-    symbols = len(model.emit)
-    emits = np.stack([np.bincount(flat, ahead[:, k], symbols) for k in range(STATES)], axis=1)
+        moves += ahead[:, before] @ later.T
+        ahead[:, here] *= behind[:, :n]
+        behind[:, :n] = model.move @ later
+    ahead[:, : len(rows)] *= behind
+    emits = np.stack([np.bincount(flat, line, len(model.emit)) for line in ahead], axis=1)
     first = np.empty((len(rows), STATES))
-    first[order] = ahead[: len(rows)]
+    first[order] = ahead[:, : len(rows)].T
     return first, moves * model.move, emits
 
 
-def text_counts(texts: list[np.ndarray], model: Model, stretch: int = STRETCH, group: int = 2000) -> np.ndarray:
+def text_counts(texts: list[np.ndarray], model: Model, stretch: int = STRETCH, group: int = 500) -> np.ndarray:
     """Expected counts over whole texts: a line of first states, then moves, then emissions.
 
     Long texts are worked on in stretches, ``group`` of them at a time, so
@@ -289,10 +297,14 @@ def text_counts(texts: list[np.ndarray], model: Model, stretch: int = STRETCH, g
     enter = np.tile(model.first, (len(rows), 1))
     leave = np.ones((len(rows), STATES))
     before = np.zeros((len(rows), STATES))
+    # Stretches of like length go side by side.
+    lengths = np.array([len(row) for row in rows])
     part = np.flatnonzero(~opens | ~np.append(opens[1:], True))
     matrix = np.empty((len(part), STATES, STATES))
+    by_length = np.argsort(lengths[part])
     for i in range(0, len(part), group):
-        matrix[i : i + group] = transfers([rows[r] for r in part[i : i + group]], model)
+        here = by_length[i : i + group]
+        matrix[here] = transfers([rows[r] for r in part[here]], model)
     inner = [(i, r) for i, r in enumerate(part.tolist()) if not opens[r]]
     for i, r in inner:
         state = enter[r - 1] @ matrix[i - 1]
@@ -302,9 +314,10 @@ def text_counts(texts: list[np.ndarray], model: Model, stretch: int = STRETCH, g
         message = model.move @ (matrix[i] @ leave[r])
         leave[r - 1] = message / (before[r] @ message)
     total = np.zeros((1 + STATES + len(model.emit), STATES))
+    by_length = np.argsort(lengths)
     for i in range(0, len(rows), group):
-        here = slice(i, i + group)
-        first, moves, emits = expected_counts(rows[here], model, enter[here], leave[here])
+        here = by_length[i : i + group]
+        first, moves, emits = expected_counts([rows[r] for r in here], model, enter[here], leave[here])
         moves += before[here].T @ (first / enter[here]) * model.move
         total += np.vstack([first[opens[here]].sum(axis=0)[None], moves, emits])
     return total
