@@ -13,18 +13,18 @@ ends with one end token.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelstat.llm.arrow import with_text_columns
 from reelstat.session import keep
 
 STATES = 8
@@ -35,13 +35,23 @@ OWN_SYMBOLS = 4000
 CLASSES = 256
 HELD_WORDS = 65_536
 #: Training works on stretches of this many tokens side by side; what it learns does not depend on it.
-STRETCH = 1024
+STRETCH = 4096
+#: As many stretches go side by side as hold about this many tokens together.
+GROUP = 1 << 19
 END = b"\n"
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words of a text and the end token."""
-    return [*text.lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts' tokens in one array, text after text, and how many each text has."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(b"").view(pa.string())))
+    words = pieces.flatten().view(pa.binary())
+    # White space at either end of a text leaves an empty piece.
+    real = np.flatnonzero(pc.binary_length(words).to_numpy(zero_copy_only=False))
+    owner = pc.list_parent_indices(pieces).to_numpy()[real]
+    sizes = np.bincount(owner, minlength=len(texts)) + 1
+    order = np.full(sizes.sum(), len(words))
+    order[np.arange(len(real)) + owner] = real
+    return pa.concat_arrays([words, pa.array([END])]).take(pa.array(order)), sizes
 
 
 def word_class(word: bytes) -> int:
@@ -49,26 +59,20 @@ def word_class(word: bytes) -> int:
     return crc32(word[-2:]) % CLASSES
 
 
+def word_classes(words: pa.Array) -> np.ndarray:
+    """Classes of many words, each distinct ending worked out once."""
+    endings = pc.binary_slice(words, -2).dictionary_encode()
+    classes = np.array([word_class(ending) for ending in endings.dictionary.to_pylist()], np.int64)
+    return classes[endings.indices.to_numpy()]
+
+
 def word_counts(texts: DataFrame, text: str) -> DataFrame:
     """Columns ``word`` (bytes) and ``times`` over all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted: Counter[bytes] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            arrays = [
-                pa.array(list(counted), pa.binary()),
-                pa.array(list(counted.values()), pa.int64()),
-            ]
-            counted.clear()
-            return pa.RecordBatch.from_arrays(arrays, names=["word", "times"])
-
         for batch in batches:
-            for value in batch.column(0):
-                counted.update(tokens(value.as_py() or b""))
-                if len(counted) > 300_000:
-                    yield flush()
-        yield flush()
+            counted = tokens(batch.column(0))[0].value_counts()
+            yield pa.RecordBatch.from_arrays(counted.flatten(), names=["word", "times"])
 
     part = texts.select(F.col(text).cast("binary").alias("text"))
     counted = part.mapInArrow(run, "word binary, times bigint")
@@ -130,41 +134,54 @@ def encoded(texts: DataFrame, text: str, words: Vocabulary) -> DataFrame:
     the frequent words, ``own_log_times`` those that are their own symbols,
     ``class_log`` the classes' totals, and ``rare`` lists all other words.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-
-    def start() -> Callable[[bytes], tuple]:
-        given = shared.value
-        class_log = [log10(n + v + 1) for n, v in zip(given.class_tokens, given.class_words)]
-        facts = {
-            word: (
-                given.symbol.get(word, word_class(word)),
-                log10(times + 1),
-                log10(times + 1) if word in given.symbol else 0.0,
-                0.0 if word in given.symbol else class_log[word_class(word)],
-            )
-            for word, times in given.times.items()
-        }
-
-        def encode(value: bytes) -> tuple:
-            found, rare = [], []
-            for word in tokens(value):
-                fact = facts.get(word)
-                if fact is None:
-                    kind = word_class(word)
-                    fact = (kind, 0.0, 0.0, class_log[kind])
-                    rare.append(word)
-                found.append(fact)
-            symbols, *sums = zip(*found)
-            ids = np.array(symbols, "<u2").tobytes()
-            return (ids, len(found), len(found) - len(rare), *map(sum, sums), rare)
-
-        return encode
-
-    fields = (
+    frequent = pa.array(list(words.times), pa.binary())
+    kinds = word_classes(frequent)
+    symbol = np.array([words.symbol.get(w, kind) for w, kind in zip(words.times, kinds.tolist())], np.int64)
+    log_times = np.log10(np.array(list(words.times.values()), np.float64) + 1)
+    class_log = np.log10(np.add(words.class_tokens, words.class_words) + 1.0)
+    own = symbol >= CLASSES
+    # What each frequent word adds to the four sums.
+    facts = np.stack([np.ones(len(own)), log_times, log_times * own, class_log[kinds] * ~own])
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, symbol, facts, class_log))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, symbol, facts, class_log = shared.value
+        for batch in batches:
+            if not len(batch):
+                continue
+            found, sizes = tokens(batch.column(batch.num_columns - 1))
+            ends = np.cumsum(sizes)
+            starts = ends - sizes
+            place = pc.index_in(found, frequent).fill_null(-1).to_numpy()
+            held, rare = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
+            others = found.take(pa.array(rare))
+            symbols = np.empty(len(place), "<u2")
+            symbols[held], symbols[rare] = symbol[place[held]], word_classes(others)
+            sums = []
+            for k, fact in enumerate(facts):
+                line = np.zeros(len(place))
+                line[held] = fact[place[held]]
+                if k == 3:
+                    line[rare] = class_log[symbols[rare]]
+                sums.append(np.add.reduceat(line, starts))
+            data = symbols.tobytes()
+            made = [
+                pa.array([data[2 * a : 2 * b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary()),
+                pa.array(sizes, pa.int64()),
+                pa.array(sums[0].astype(np.int64)),
+                *map(pa.array, sums[1:]),
+                pa.ListArray.from_arrays(np.searchsorted(rare, np.append(starts, ends[-1])).astype(np.int32), others),
+            ]
+            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + made, names=names)
+
+    added = T.StructType.fromDDL(
         "symbols binary, n_tokens bigint, known bigint, log_times double, "
         "own_log_times double, class_log double, rare array<binary>"
     )
-    return with_text_columns(texts, text, fields, start).drop(text)
+    passed = texts.drop(text)
+    schema = T.StructType(passed.schema.fields + added.fields)
+    names = schema.fieldNames()
+    return texts.select(*passed.columns, F.col(text).cast("binary")).mapInArrow(run, schema)
 
 
 @dataclass
@@ -283,10 +300,17 @@ def expected_counts(
     return first, moves * model.move, emits
 
 
-def text_counts(texts: list[np.ndarray], model: Model, stretch: int = STRETCH, group: int = 500) -> np.ndarray:
+def _groups(lengths: np.ndarray, most: int) -> list[np.ndarray]:
+    """Places of all rows, those of like length together, in groups of about ``most`` tokens."""
+    by_length = np.argsort(lengths)
+    filled = np.cumsum(lengths[by_length]) // most
+    return [group for group in np.split(by_length, np.flatnonzero(np.diff(filled)) + 1) if len(group)]
+
+
+def text_counts(texts: list[np.ndarray], model: Model, stretch: int = STRETCH, group: int = GROUP) -> np.ndarray:
     """Expected counts over whole texts: a line of first states, then moves, then emissions.
 
-    Long texts are worked on in stretches, ``group`` of them at a time, so
+    Long texts are worked on in stretches, about ``group`` tokens at a time, so
     memory stays bounded. Each stretch gets what the text before and behind it
     says about its states, and the moves between stretches count too.
     """
@@ -301,9 +325,7 @@ def text_counts(texts: list[np.ndarray], model: Model, stretch: int = STRETCH, g
     lengths = np.array([len(row) for row in rows])
     part = np.flatnonzero(~opens | ~np.append(opens[1:], True))
     matrix = np.empty((len(part), STATES, STATES))
-    by_length = np.argsort(lengths[part])
-    for i in range(0, len(part), group):
-        here = by_length[i : i + group]
+    for here in _groups(lengths[part], group):
         matrix[here] = transfers([rows[r] for r in part[here]], model)
     inner = [(i, r) for i, r in enumerate(part.tolist()) if not opens[r]]
     for i, r in inner:
@@ -314,9 +336,7 @@ def text_counts(texts: list[np.ndarray], model: Model, stretch: int = STRETCH, g
         message = model.move @ (matrix[i] @ leave[r])
         leave[r - 1] = message / (before[r] @ message)
     total = np.zeros((1 + STATES + len(model.emit), STATES))
-    by_length = np.argsort(lengths)
-    for i in range(0, len(rows), group):
-        here = by_length[i : i + group]
+    for here in _groups(lengths, group):
         first, moves, emits = expected_counts([rows[r] for r in here], model, enter[here], leave[here])
         moves += before[here].T @ (first / enter[here]) * model.move
         total += np.vstack([first[opens[here]].sum(axis=0)[None], moves, emits])
