@@ -31,7 +31,8 @@ def rotate_perspectives(
     so a text cannot pose as another turn. A turn without a speaker is by
     "unknown"; a null text is empty. Rows without a dialogue key form no
     dialogue and give no rows. A dialogue in which only narrators speak gives
-    none either. Repeated rows are rendered each.
+    none either. Repeated rows are rendered each. Turns with equal numbers stand
+    in order of ``speaker``, then of ``rendered``.
     """
     said = turns.where(F.col(dialogue).isNotNull()).select(
         F.col(dialogue).alias("dialogue"),

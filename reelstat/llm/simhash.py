@@ -28,6 +28,8 @@ from reelstat.session import keep
 
 SEED = 42
 QUARTERS = 4
+#: A share of a spot's comparisons covers about this many tiles of each neighbouring spot.
+SHARE_TILES = 8
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -85,7 +87,8 @@ def near_links(distinct: DataFrame, radius: int, tile: int = 2048) -> DataFrame:
 
     ``distinct`` has each fingerprint once, in ``bits``. A tile holds at most
     about ``tile`` of them. From each pair of tiles come only as many links as
-    connect what is close in it, not every close pair.
+    connect what is close in it, not every close pair. The comparisons of a
+    common spot are dealt into shares, so no task has to make them all.
     """
     quarter = 64 // QUARTERS
     mask = (1 << quarter) - 1
@@ -112,10 +115,21 @@ def near_links(distinct: DataFrame, radius: int, tile: int = 2048) -> DataFrame:
         F.col("spot").alias("from"), F.col("part").alias("from_part"), F.col("members").alias("x"),
         steps.alias("step"),
     ).withColumn("spot", F.zip_with("from", "step", lambda a, b: a + b))
+    # At most 17**4 spots exist: 0 to 16 ones in each quarter.
+    shares = F.broadcast(
+        tiles.groupBy("spot").agg(F.ceil(F.count("*") / F.lit(SHARE_TILES)).alias("shares"))
+    )
+    share = F.pmod(F.xxhash64("from", "from_part"), "shares")
+    every_share = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1))
+    right = tiles.join(shares, "spot").select(
+        "spot", "part", F.col("members").alias("y"), every_share.alias("share")
+    )
     pairs = (
-        left.join(tiles, "spot")
+        left.join(shares, "spot")
+        .withColumn("share", share)
+        .join(right, ["spot", "share"])
         .where("spot != from or part >= from_part")
-        .select("x", F.col("members").alias("y"))
+        .select("x", "y")
     )
     return pairs.mapInArrow(_compare(radius), "a bigint, b bigint").distinct()
 
