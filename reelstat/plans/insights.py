@@ -93,6 +93,11 @@ def _subsets(traits: Column) -> Column:
     return F.filter(every, lambda s: F.size(s) > 0)
 
 
+def _likeness(common: Column, other: str | Column) -> Column:
+    """Common traits, divided by all traits of a film of ``size`` traits and one of ``other``."""
+    return common / (F.col("size") + (F.col(other) if isinstance(other, str) else other) - common)
+
+
 def similar_films(movies: DataFrame, n: int = ALIKE_N) -> DataFrame:
     """The ``n`` films most like each film: traits that two share, divided by traits that either has.
 
@@ -103,6 +108,11 @@ def similar_films(movies: DataFrame, n: int = ALIKE_N) -> DataFrame:
     have all of them are ordered by how few others they have, and the first
     ``n + 1`` are listed. What a film shares with another is a set of its own
     traits, and no film beyond that set's list can be among the ``n`` best.
+    The last film of a full list also tells how alike the ``n`` best must at
+    least be, so sets and films that cannot reach this are left out.
+
+    Joins are by sorting throughout: the sets are many times larger than the
+    kept table they come from, whose size would let Spark broadcast them.
     """
     traits = F.array_sort(F.concat(*(
         F.transform(clean_token_set(column, P.LIST_SEP, drop), lambda t, kind=kind: F.concat(F.lit(f"{kind} "), t))
@@ -112,10 +122,22 @@ def similar_films(movies: DataFrame, n: int = ALIKE_N) -> DataFrame:
     few = F.col("size") <= SUBSET_TRAITS
     sets = films.where(few).select(P.KEY, P.VOTES, "size", F.explode(_subsets(F.col("traits"))).alias("shared"))
     fewest = [F.asc("size"), F.desc_nulls_last(P.VOTES), F.asc(P.KEY)]
-    best = keep(top_k_per_group(sets, ["shared"], fewest, n + 1, "place"), "films-by-traits").df
+    # A set that only one film has is of no use to others.
+    films_listed = F.count(F.lit(1)).over(Window.partitionBy("shared"))
+    best = keep(top_k_per_group(sets, ["shared"], fewest, n + 1, "place").withColumn("films", films_listed)
+                .where(F.col("films") > 1).drop("films"), "films-by-traits").df
+    common = F.size("shared")
+
+    full = best.where(F.col("place") == n + 1).select("shared", F.col("size").alias("other"))
+    least = (sets.select(P.KEY, "size", "shared").join(full.hint("merge"), "shared")
+             .groupBy(P.KEY).agg(F.max(_likeness(common, "other")).alias("least")))
+    reached = F.coalesce("least", F.lit(0.0))
+    useful = (films.where(few).select(P.KEY, "size", "traits").join(least.hint("merge"), P.KEY, "left")
+              .select(P.KEY, "size", reached.alias("least"), F.explode(_subsets(F.col("traits"))).alias("shared"))
+              .where(_likeness(common, common) >= F.col("least")))
     listed = best.select("shared", F.col(P.KEY).alias("similar_id"), F.col("size").alias("other"), F.col(P.VOTES).alias("votes"))
-    pairs = (sets.select(P.KEY, "size", "shared").join(listed, "shared")
-             .select(P.KEY, "similar_id", "votes", "size", "other", F.size("shared").alias("common")))
+    pairs = (useful.join(listed.hint("merge"), "shared").where(_likeness(common, "other") >= F.col("least"))
+             .select(P.KEY, "similar_id", "votes", "size", "other", common.alias("common")))
 
     # Films with very many traits, on either side.
     single = films.select(P.KEY, P.VOTES, "size", F.explode("traits").alias("trait"))
@@ -123,15 +145,15 @@ def similar_films(movies: DataFrame, n: int = ALIKE_N) -> DataFrame:
     met = _sharing(long, single).unionByName(_sharing(single.where(few), long))
     alike = (pairs.unionByName(met).where(F.col(P.KEY) != F.col("similar_id"))
              .groupBy(P.KEY, "similar_id", "votes")
-             .agg(F.max(F.col("common") / (F.col("size") + F.col("other") - F.col("common"))).alias("similarity")))
+             .agg(F.max(_likeness(F.col("common"), "other")).alias("similarity")))
     order = [F.desc("similarity"), F.desc_nulls_last("votes"), F.asc("similar_id")]
     titles = films.select(F.col(P.KEY).alias("similar_id"), F.col(P.TITLE).alias("similar_title"))
-    return top_k_per_group(alike, [P.KEY], order, n, "rank").join(titles, "similar_id").select(
+    return top_k_per_group(alike, [P.KEY], order, n, "rank").join(titles.hint("merge"), "similar_id").select(
         P.KEY, "rank", "similar_id", "similar_title", "similarity")
 
 
 def _sharing(left: DataFrame, right: DataFrame) -> DataFrame:
     """Films of two trait tables with at least one trait in common, and how many."""
     other = right.select("trait", F.col(P.KEY).alias("similar_id"), F.col(P.VOTES).alias("votes"), F.col("size").alias("other"))
-    return (left.select(P.KEY, "size", "trait").join(other, "trait")
+    return (left.select(P.KEY, "size", "trait").join(other.hint("merge"), "trait")
             .groupBy(P.KEY, "similar_id", "votes", "size", "other").agg(F.count(F.lit(1)).cast("int").alias("common")))

@@ -32,6 +32,15 @@ def test_similar_films_equal_brute_force(spark, monkeypatch, most_traits):
         assert got.get(a, {}) == {i: (b, f"t{b}", near[b]) for i, b in enumerate(first, 1)}
 
 
+def test_similar_films_are_found_without_broadcasts(spark):
+    # A kept table is small on disk, but the trait sets made from it are not: they would fill the driver's memory.
+    rows = [(i, f"t{i}", i, "a/b/c", "x/y", f"k{i % 3}") for i in range(30)]
+    found = insights.similar_films(spark.createDataFrame(rows, SCHEMA))
+    assert len(found.collect()) == 300
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 RAW = ("src_order bigint, movie_id bigint, title string, year double, rating_score double, rating_count bigint, "
        "collect_count bigint, genres string, countries string, directors string")
 
